@@ -49,8 +49,13 @@ def truncate_amount(c: Column | str) -> Column:
 
 
 def to_millions(c: Column | str) -> Column:
-    """Exact division by one million, keeping six more decimal places."""
-    return _col(c).cast(WIDE_MONEY) / F.lit(MILLION).cast("decimal(7,0)")
+    """Exact division by one million.
+
+    The amount is narrowed to ``decimal(30,4)`` first so that the quotient is
+    ``decimal(38,12)`` and keeps every digit; a wider type would make Spark cut
+    the quotient to 6 decimals, which can move a later rounding.
+    """
+    return _col(c).cast("decimal(30,4)") / F.lit(MILLION).cast("decimal(7,0)")
 
 
 def money_from_double(c: Column | str) -> Column:

@@ -66,3 +66,79 @@ def reconcile_monthly_native(
 def monthly_native_all_differences(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Every compared company-month of the native check, both signs, with its direction."""
     return mn.with_direction(monthly_native_comparison(spark, root, start))
+
+
+# Company check (millions of rials)
+
+_COMPANY_INPUTS = ("invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows", "published_sales", "company_dim")
+
+
+def company_check_all_differences(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    """Every company on either side with each side's whole millions and the signed difference."""
+    from .plans import company
+
+    return company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="half_even")
+
+
+def reconcile_company_totals(spark: SparkSession, root: str, start: int = 140400, threshold=10) -> DataFrame:
+    """Companies whose published export net sales exceed the recomputed ones by more than 10 million rials."""
+    from .plans import company
+
+    check = company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="half_even")
+    return company.reconcile_company_totals(check, threshold)
+
+
+def reconcile_company_totals_truncated(
+    spark: SparkSession, root: str, start: int = 140300, threshold=1000
+) -> DataFrame:
+    """The notebook variant: longer period, threshold 1000, file totals truncated."""
+    from .plans import company
+
+    check = company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="truncate")
+    return company.reconcile_company_totals(check, threshold)
+
+
+def company_check_by_month(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    """The company check per company and month, both signs."""
+    from .plans import company
+
+    return company.company_check_by_month(*_t(spark, root, *_COMPANY_INPUTS[:5]), start=start)
+
+
+def published_company_totals(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    from .plans import company
+
+    return company.published_company_totals(*_t(spark, root, "published_sales", "company_dim"), start=start)
+
+
+def published_sales_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import company
+
+    return company.published_sales_daily_totals(*_t(spark, root, "published_sales"))
+
+
+def daily_net_export_sales(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import company
+
+    return company.daily_net_export_sales(*_t(spark, root, "invoice_lines"))
+
+
+def daily_source_gaps(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    from .plans import company
+
+    return company.daily_source_gaps(*_t(spark, root, *_COMPANY_INPUTS[:5]), start=start)
+
+
+def source_company_totals_export(spark: SparkSession, root: str, start: int = 140400, out: str | None = None) -> DataFrame:
+    """Per-source company totals in millions, written as a UTF-8 CSV with a byte-order mark.
+
+    Returns the rows as read back from the written file.
+    """
+    from .plans import company
+    from .session import work_folder
+    from .sources.files import read_csv_table, write_csv
+
+    df = company.source_company_totals(*_t(spark, root, *_COMPANY_INPUTS[:4]), start=start)
+    path = out or work_folder(spark, "source-company-totals")
+    write_csv(df.coalesce(1), path)
+    return read_csv_table(spark, path, df.schema)
