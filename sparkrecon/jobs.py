@@ -142,3 +142,82 @@ def source_company_totals_export(spark: SparkSession, root: str, start: int = 14
     path = out or work_folder(spark, "source-company-totals")
     write_csv(df.coalesce(1), path)
     return read_csv_table(spark, path, df.schema)
+
+
+# USD checks and reports
+
+
+def usd_monthly_all_differences(spark: SparkSession, root: str, start: int = 140300) -> DataFrame:
+    """Every compared company-month of the USD check, both signs, with its direction."""
+    from .plans import usd
+
+    inputs = _t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "published_export", "usd_rates")
+    return usd.usd_all_differences(usd.usd_comparison(*inputs, start=start))
+
+
+def reconcile_monthly_usd(spark: SparkSession, root: str, start: int = 140300, threshold=10) -> DataFrame:
+    """Company-months whose published USD value exceeds the converted sources by more than 10."""
+    from .plans import usd
+
+    inputs = _t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "published_export", "usd_rates")
+    return usd.reconcile_monthly_usd(usd.usd_comparison(*inputs, start=start), threshold)
+
+
+def usd_sales_total(spark: SparkSession, root: str, after: int = 14040101) -> DataFrame:
+    from .plans import usd
+
+    return usd.usd_sales_total(*_t(spark, root, "invoice_lines", "usd_rates"), after=after)
+
+
+def usd_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import usd
+
+    return usd.usd_sales_by_month(*_t(spark, root, "invoice_lines", "usd_rates"))
+
+
+def line_usd_values(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import usd
+
+    return usd.line_usd_values(*_t(spark, root, "invoice_lines", "usd_rates"))
+
+
+def monthly_export_trend(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import usd
+
+    return usd.monthly_export_trend(*_t(spark, root, "invoice_lines", "usd_rates"))
+
+
+def top_companies_by_usd(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    from .plans import usd
+
+    return usd.top_companies_by_usd(*_t(spark, root, "invoice_lines", "usd_rates"), n=n)
+
+
+def published_export_usd_monthly(spark: SparkSession, root: str, start: int = 140300) -> DataFrame:
+    from .plans import usd
+
+    return usd.published_export_usd_monthly(*_t(spark, root, "published_export"), start=start)
+
+
+def published_export_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import usd
+
+    return usd.published_export_rate_gaps(*_t(spark, root, "published_export"))
+
+
+def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import usd
+
+    return usd.rate_gaps(*_t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "usd_rates"))
+
+
+def rate_sheet_validation(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import usd
+
+    return usd.rate_sheet_validation(*_t(spark, root, "usd_rates", "currency_names"))
+
+
+def rate_table(spark: SparkSession, root: str) -> DataFrame:
+    from .operators.rates import rate_table as joined_rates
+
+    return joined_rates(*_t(spark, root, "usd_rates", "currency_names"))
