@@ -221,3 +221,167 @@ def rate_table(spark: SparkSession, root: str) -> DataFrame:
     from .operators.rates import rate_table as joined_rates
 
     return joined_rates(*_t(spark, root, "usd_rates", "currency_names"))
+
+
+# Stored history
+
+
+def open_store(spark: SparkSession, root: str, store: str | None = None):
+    """The history store at ``store``; by default a new one under the checkpoint folder,
+    seeded with the folder's ``anomaly_history`` table."""
+    from .session import work_folder
+    from .sources.store import HistoryStore
+
+    if store is not None:
+        return HistoryStore(spark, store)
+    hs = HistoryStore(spark, work_folder(spark, "history-store"))
+    hs.seed(read_table(spark, root, "anomaly_history"))
+    return hs
+
+
+def current_anomalies(spark: SparkSession, root: str, as_of=None, start: int = 140400) -> DataFrame:
+    """The newest stored run's anomalies when that run is the run day's, else no rows."""
+    from .plans import history
+
+    day = resolve_as_of(spark, root, as_of)
+    return history.current_anomalies(read_table(spark, root, "anomaly_history"), run_date_of(day), start)
+
+
+def history_latest_keys(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import history
+
+    return history.history_latest_keys(read_table(spark, root, "anomaly_history"))
+
+
+def latest_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import history
+
+    return history.latest_snapshot_pair(read_table(spark, root, "anomaly_history"))
+
+
+def top_anomalies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    from .plans import history
+
+    return history.top_anomalies(read_table(spark, root, "anomaly_history"), n)
+
+
+def anomaly_persistence(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import history
+
+    return history.anomaly_persistence(read_table(spark, root, "anomaly_history"))
+
+
+def history_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import history
+
+    return history.history_run_summary(read_table(spark, root, "anomaly_history"))
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import history
+
+    return history.snapshot_diff(read_table(spark, root, "anomaly_history"))
+
+
+def history_recheck(spark: SparkSession, root: str, start: int = 140400, threshold=100) -> DataFrame:
+    """The newest stored anomalies against today's native comparison."""
+    from .plans import history
+
+    return history.history_recheck(
+        read_table(spark, root, "anomaly_history"), monthly_native_comparison(spark, root, start), threshold
+    )
+
+
+def anomaly_history_dedup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The history rewritten with repeated rows reduced to one, as a new complete table version."""
+    from .plans import daily
+    from .session import work_folder
+
+    hs = open_store(spark, root, store)
+    return daily.rewrite_deduplicated(hs, work_folder(spark, "history-dedup"))
+
+
+# Upstream freshness and messages
+
+
+def job_freshness(spark: SparkSession, root: str, as_of=None, job_name: str = "sales_integrated_refresh") -> DataFrame:
+    from .plans import freshness
+
+    return freshness.job_freshness(read_table(spark, root, "job_runs"), resolve_as_of(spark, root, as_of), job_name)
+
+
+def job_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import freshness
+
+    return freshness.job_run_summary(read_table(spark, root, "job_runs"))
+
+
+def alert_outbox(spark: SparkSession, root: str, as_of=None, start: int = 140400) -> DataFrame:
+    """The one message row for the run day: current anomalies or an all-clear, with staleness."""
+    from .plans import alerts, freshness, history
+
+    day = resolve_as_of(spark, root, as_of)
+    run_date = run_date_of(day)
+    current = history.current_anomalies(read_table(spark, root, "anomaly_history"), run_date, start)
+    fresh = freshness.job_freshness(read_table(spark, root, "job_runs"), day)
+    return alerts.alert_outbox(current, fresh, run_date)
+
+
+def company_alert_outbox(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The company-level message built from the truncated company check."""
+    from .plans import alerts, freshness
+
+    day = resolve_as_of(spark, root, as_of)
+    rows = reconcile_company_totals_truncated(spark, root)
+    fresh = freshness.job_freshness(read_table(spark, root, "job_runs"), day)
+    return alerts.company_alert_outbox(rows, fresh, run_date_of(day))
+
+
+# Daily run and its storage steps
+
+
+def store_anomalies_once(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    """Append the run day's native anomalies to the history unless the day is stored."""
+    from .plans import daily
+
+    day = resolve_as_of(spark, root, as_of)
+    hs = open_store(spark, root, store)
+    anomalies = reconcile_monthly_native(spark, root, as_of=day)
+    return daily.store_anomalies_once(hs, anomalies, run_date_of(day))
+
+
+def write_daily_snapshot(spark: SparkSession, root: str, as_of=None, snapshots: str | None = None) -> DataFrame:
+    """Write the run day's native anomalies as a dated CSV snapshot; return the rows written."""
+    from .plans import daily
+    from .session import work_folder
+
+    day = resolve_as_of(spark, root, as_of)
+    folder = snapshots or work_folder(spark, "snapshots")
+    return daily.write_daily_snapshot(spark, reconcile_monthly_native(spark, root, as_of=day), folder, run_date_of(day))
+
+
+def daily_run(
+    spark: SparkSession, root: str, as_of=None, store: str | None = None, snapshots: str | None = None
+) -> DataFrame:
+    """One day end to end; returns the message row."""
+    from .plans import daily
+    from .session import work_folder
+
+    day = resolve_as_of(spark, root, as_of)
+    hs = open_store(spark, root, store)
+    folder = snapshots or f"{hs.root}/snapshots"
+    return daily.daily_run(
+        spark, hs, monthly_native_comparison(spark, root), read_table(spark, root, "job_runs"), day, folder
+    )
+
+
+def history_backfill(
+    spark: SparkSession, root: str, from_day=None, to_day=None, store: str | None = None
+) -> DataFrame:
+    """Store every missed run day in a range once; by default from the first stored day to the run day."""
+    from .plans import daily
+
+    hs = open_store(spark, root, store)
+    last = as_of_date(to_day) if to_day is not None else resolve_as_of(spark, root)
+    first = as_of_date(from_day) if from_day is not None else (daily.first_stored_day(hs) or last)
+    return daily.history_backfill(hs, monthly_native_comparison(spark, root), first, last)

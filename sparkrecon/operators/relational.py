@@ -60,4 +60,4 @@ def direction(diff: str | Column = "difference") -> Column:
 def latest_run_rows(df: DataFrame, run_col: str = "run_date") -> DataFrame:
     """All rows carrying the greatest value of ``run_col`` (a one-row aggregate, joined back)."""
     latest = df.agg(F.max(run_col).alias(run_col))
-    return df.join(latest, run_col, "left_semi")
+    return df.join(latest, run_col, "left_semi").select(*df.columns)
