@@ -385,3 +385,167 @@ def history_backfill(
     last = as_of_date(to_day) if to_day is not None else resolve_as_of(spark, root)
     first = as_of_date(from_day) if from_day is not None else (daily.first_stored_day(hs) or last)
     return daily.history_backfill(hs, monthly_native_comparison(spark, root), first, last)
+
+
+# Data quality and profiling
+
+_FACTS = ("invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows", "published_sales", "published_export")
+
+
+def _facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in _FACTS}
+
+
+def duplicate_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.duplicate_invoice_lines(*_t(spark, root, "invoice_lines", "subsidiary_lines"))
+
+
+def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.invoice_documents(*_t(spark, root, "invoice_lines", "subsidiary_lines"))
+
+
+def source_key_profile(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.source_key_profile(_facts(spark, root))
+
+
+def unknown_companies(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.unknown_companies(_facts(spark, root), read_table(spark, root, "company_dim"))
+
+
+def company_row_share(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.company_row_share(_facts(spark, root))
+
+
+def currency_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.currency_label_audit(*_t(spark, root, *_FACTS[:4]))
+
+
+def company_dim_name_issues(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.company_dim_name_issues(read_table(spark, root, "company_dim"))
+
+
+def ledger_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.ledger_repeated_lines(read_table(spark, root, "ledger_rows"))
+
+
+def ledger_origin_totals(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.ledger_origin_totals(read_table(spark, root, "ledger_rows"))
+
+
+def returns_ratio_monthly(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.returns_ratio_monthly(read_table(spark, root, "invoice_lines"))
+
+
+def invoice_type_pivot(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    from .plans import quality
+
+    return quality.invoice_type_pivot(read_table(spark, root, "invoice_lines"), start)
+
+
+def export_sales_by_currency_month(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.export_sales_by_currency_month(read_table(spark, root, "invoice_lines"))
+
+
+def company_currency_mix(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.company_currency_mix(read_table(spark, root, "invoice_lines"))
+
+
+def subsidiary_daily_rollup(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    from .plans import quality
+
+    return quality.subsidiary_daily_rollup(read_table(spark, root, "subsidiary_lines"), start)
+
+
+def jalali_load_days(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.jalali_load_days(*_t(spark, root, "invoice_lines", "subsidiary_lines"))
+
+
+def late_line_restatements(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Restated closed months; the cut-off defaults to the start of the run day."""
+    from .plans import quality
+
+    cut = cutoff if cutoff is not None else dt.datetime.combine(resolve_as_of(spark, root), dt.time())
+    return quality.late_line_restatements(read_table(spark, root, "invoice_lines"), cut)
+
+
+def outlier_lines(spark: SparkSession, root: str, factor: int = 20) -> DataFrame:
+    from .plans import quality
+
+    return quality.outlier_lines(read_table(spark, root, "invoice_lines"), factor)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.approx_amount_quantiles(read_table(spark, root, "invoice_lines"))
+
+
+def approx_distinct_invoices(spark: SparkSession, root: str) -> DataFrame:
+    from .plans import quality
+
+    return quality.approx_distinct_invoices(read_table(spark, root, "invoice_lines"))
+
+
+def company_month_coverage(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    from .plans import quality
+
+    inputs = _t(spark, root, "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows", "published_export")
+    return quality.company_month_coverage(*inputs, start=start)
+
+
+def export_rows_union(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    from .plans import quality
+
+    return quality.export_rows_union(*_t(spark, root, *_FACTS[:4]), start=start)
+
+
+# Ingest
+
+
+def ingest_invoice_extract(spark: SparkSession, root: str, start: int = 140400, out: str | None = None) -> DataFrame:
+    from .plans import ingest
+    from .session import work_folder
+
+    main, sub = _t(spark, root, "invoice_lines", "subsidiary_lines")
+    return ingest.ingest_invoice_extract(spark, main, sub, out or work_folder(spark, "invoice-extract"), start)
+
+
+def ingest_ledger_file(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from .plans import ingest
+    from .session import work_folder
+
+    base = out or work_folder(spark, "ledger")
+    return ingest.ingest_ledger_file(spark, read_table(spark, root, "ledger_rows"), f"{base}/typed", f"{base}/quarantine")
+
+
+def ingest_sheet_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    from .plans import ingest
+    from .session import work_folder
+
+    return ingest.ingest_sheet_workbooks(spark, read_table(spark, root, "sheet_rows"), out or work_folder(spark, "sheet"))

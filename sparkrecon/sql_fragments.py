@@ -77,3 +77,14 @@ rates AS (
 
 # The default run day of the jobs: the latest business day of the main extract.
 RUN_DATE = "(SELECT max(date_key) FROM invoice_lines)"
+
+
+def jalali_key(date_expr: str) -> str:
+    """Jalali YYYYMMDD of a date expression, by the 33-year arithmetic cycle."""
+    n = f"(CAST({date_expr} AS DATE) - DATE '1970-01-01' + 492268)"
+    yr = f"(1 + (33 * {n} + 3) // 12053)"
+    jd = f"({n} - (365 * ({yr} - 1) + (8 * {yr} + 21) // 33))"
+    return (
+        f"CAST({yr} * 10000 + CASE WHEN {jd} < 186 THEN ({jd} // 31 + 1) * 100 + {jd} % 31 + 1 "
+        f"ELSE (({jd} - 186) // 30 + 7) * 100 + ({jd} - 186) % 30 + 1 END AS INTEGER)"
+    )
