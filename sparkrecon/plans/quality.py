@@ -501,16 +501,18 @@ SELECT load_day, count(*) AS lines, count(*) FILTER (WHERE date_key // 100 < loa
 FROM l GROUP BY load_day"""
 
 
-def late_line_restatements_sql(cutoff: str) -> str:
-    from ..sql_fragments import RIAL, jalali_key
+def late_line_restatements_sql(cutoff: str | None = None) -> str:
+    """Without a cut-off, the default one: the start of the default run day."""
+    from ..sql_fragments import RIAL, RUN_DAY, jalali_key
 
+    cut = f"TIMESTAMP '{cutoff}'" if cutoff else f"CAST({RUN_DAY} AS TIMESTAMP)"
     native = f"coalesce(CASE WHEN currency_desc IS NULL OR contains(currency_desc, {RIAL}) THEN net_amount ELSE real_amount END, 0)"
     signed = f"CASE invoice_type WHEN 2 THEN {native} WHEN 3 THEN -{native} ELSE 0 END"
     return f"""
 WITH t AS (SELECT company_code, date_key // 100 AS year_month,
-  CAST(sum(CASE WHEN loaded_at <= TIMESTAMP '{cutoff}' THEN {signed} ELSE 0 END) AS DECIMAL(38,4)) AS total_at_cutoff,
+  CAST(sum(CASE WHEN loaded_at <= {cut} THEN {signed} ELSE 0 END) AS DECIMAL(38,4)) AS total_at_cutoff,
   CAST(sum({signed}) AS DECIMAL(38,4)) AS total_final,
-  count(*) FILTER (WHERE loaded_at > TIMESTAMP '{cutoff}') AS late_lines
+  count(*) FILTER (WHERE loaded_at > {cut}) AS late_lines
   FROM invoice_lines WHERE sale_type = 2 AND company_code IS NOT NULL AND date_key IS NOT NULL GROUP BY ALL)
 SELECT *, CAST(total_final - total_at_cutoff AS DECIMAL(38,4)) AS change FROM t
-WHERE late_lines > 0 AND year_month < {jalali_key(f"TIMESTAMP '{cutoff}'")} // 100"""
+WHERE late_lines > 0 AND year_month < {jalali_key(cut)} // 100"""

@@ -88,3 +88,14 @@ def jalali_key(date_expr: str) -> str:
         f"CAST({yr} * 10000 + CASE WHEN {jd} < 186 THEN ({jd} // 31 + 1) * 100 + {jd} % 31 + 1 "
         f"ELSE (({jd} - 186) // 30 + 7) * 100 + ({jd} - 186) % 30 + 1 END AS INTEGER)"
     )
+
+
+def jalali_to_date(key_expr: str) -> str:
+    """Gregorian date of a Jalali YYYYMMDD key expression."""
+    y, m, d = f"(({key_expr}) // 10000)", f"(({key_expr}) // 100 % 100)", f"(({key_expr}) % 100)"
+    j = f"(CASE WHEN {m} <= 6 THEN ({m} - 1) * 31 + {d} - 1 ELSE 186 + ({m} - 7) * 30 + {d} - 1 END)"
+    n = f"(365 * ({y} - 1) + (8 * {y} + 21) // 33 + {j})"
+    return f"(DATE '1970-01-01' + CAST({n} - 492268 AS INTEGER))"
+
+
+RUN_DAY = jalali_to_date(RUN_DATE)
