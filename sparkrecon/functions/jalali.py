@@ -92,3 +92,8 @@ def as_date(value: _dt.date | _dt.datetime | str) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     return _dt.date.fromisoformat(str(value))
+
+
+def day_offset(ts: Column | str, as_of) -> Column:
+    """Calendar days from ``as_of`` to the date of ``ts``; negative in the past."""
+    return F.datediff(F.to_date(_col(ts)), F.lit(as_date(as_of))).cast("int")

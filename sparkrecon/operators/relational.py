@@ -61,3 +61,77 @@ def latest_run_rows(df: DataFrame, run_col: str = "run_date") -> DataFrame:
     """All rows carrying the greatest value of ``run_col`` (a one-row aggregate, joined back)."""
     latest = df.agg(F.max(run_col).alias(run_col))
     return df.join(latest, run_col, "left_semi").select(*df.columns)
+
+
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Select (and order) ``keep``, or drop ``drop``."""
+    out = df.select(*keep) if keep else df
+    return out.drop(*drop) if drop else out
+
+
+def rename_columns(df: DataFrame, names: list[str] | dict[str, str]) -> DataFrame:
+    """Rename by position (a list of new names) or by mapping."""
+    if isinstance(names, dict):
+        return df.withColumnsRenamed(names)
+    return df.toDF(*names)
+
+
+def conform_types(df: DataFrame, schema: dict[str, str]) -> DataFrame:
+    """Cast the named columns; a value that does not fit becomes NULL instead of failing."""
+    return df.withColumns({name: F.col(name).try_cast(dtype) for name, dtype in schema.items()})
+
+
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Rows whose columns equal the given values (e.g. ``sale_type=2``)."""
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.lit(v) for k, v in values.items()])
+    return df.where(cond)
+
+
+def filter_period(df: DataFrame, key: str, start: int, inclusive: bool = True) -> DataFrame:
+    """Lower bound on an integer period or day key; NULL keys fail."""
+    return df.where(F.col(key) >= start if inclusive else F.col(key) > start)
+
+
+def filter_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows where every column in ``cols`` is present."""
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+
+
+def enrich_company(df: DataFrame, company: DataFrame, key: str = "company_code", dim_key: str = "company_code") -> DataFrame:
+    """Left join to the company dimension on possibly differently named keys.
+
+    The dimension is small; Spark broadcasts it by its measured size.
+    """
+    dim = company.withColumnRenamed(dim_key, "_dim_key")
+    return df.join(dim, df[key] == dim["_dim_key"], "left").drop("_dim_key")
+
+
+def outer_join_coalesce(frames: dict[str, DataFrame], key: str, carry: str, measure: str) -> DataFrame:
+    """Full outer join of several frames on ``key`` alone, taking ``carry`` from the first frame that has it.
+
+    This is many-to-many when a frame holds several rows per key: amounts are
+    repeated for every partner row. It exists to reproduce that behaviour when
+    auditing old results; the checks use :func:`align_sources` instead.
+    """
+    out = None
+    carries = []
+    for name, df in frames.items():
+        part = df.select(key, F.col(carry).alias(f"{carry}_{name}"), F.col(measure).alias(name))
+        carries.append(F.col(f"{carry}_{name}"))
+        out = part if out is None else out.join(part, key, "full")
+    return out.withColumn(carry, F.coalesce(*carries)).select(key, carry, *frames)
+
+
+def compare_to_published(source: DataFrame, published: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of recomputed and published totals; a key missing on either side is not compared."""
+    return source.join(published, keys, "inner")
+
+
+def latest_snapshots(runs: DataFrame, run_col: str = "run_date", n: int = 2) -> DataFrame:
+    """The ``n`` newest distinct run days."""
+    return runs.select(run_col).distinct().orderBy(F.desc(run_col)).limit(n)
+
+
+def first_rows(df: DataFrame, order_by: list[str | Column], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in the given order (a top-k, not a sample)."""
+    return df.orderBy(*order_by).limit(n)

@@ -9,26 +9,12 @@ single run's anomalies, which are bounded by companies times months.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_TO = "export-dashboard@example.org"
-
-
-def escape_html(c: Column) -> Column:
-    """Escape text for HTML: &, <, >, double and single quotes."""
-    out = F.replace(c, F.lit("&"), F.lit("&amp;"))
-    for raw, esc in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
-        out = F.replace(out, F.lit(raw), F.lit(esc))
-    return out
-
+from ..functions.messages import html_row, json_payload
 
-def _cell(c: str) -> Column:
-    return F.concat(F.lit("<td>"), escape_html(F.coalesce(F.col(c).cast("string"), F.lit(""))), F.lit("</td>"))
-
-
-def _row_html(columns: list[str]) -> Column:
-    return F.concat(F.lit("<tr>"), *[_cell(c) for c in columns], F.lit("</tr>"))
+DEFAULT_TO = "export-dashboard@example.org"
 
 
 def _header_html(columns: list[str]) -> str:
@@ -47,7 +33,7 @@ def compose_message(
 ) -> DataFrame:
     """One message row from the rows to report and the one-row freshness table."""
     stacked = rows.select(
-        F.struct(*[F.col(c) for c in order_by], _row_html(columns).alias("html")).alias("item"),
+        F.struct(*[F.col(c) for c in order_by], html_row(columns).alias("html")).alias("item"),
         F.lit(1).alias("n"),
         F.lit(None).cast("int").alias("days_stale"),
     ).unionByName(
@@ -79,7 +65,6 @@ def compose_message(
         alert,
         F.concat(F.lit("<p>Over-reported rows found.</p>"), freshness_line, table),
     ).otherwise(F.concat(F.lit("<p>No anomalies found.</p>"), freshness_line))
-    recipients = F.array(*[F.lit(a) for a in (cc or [])]).cast("array<string>")
     message = folded.select(
         F.lit(run_date).cast("int").alias("run_date"),
         status.alias("status"),
@@ -87,17 +72,7 @@ def compose_message(
         subject.alias("subject"),
         body.alias("body"),
     )
-    return message.withColumn(
-        "payload",
-        F.to_json(
-            F.struct(
-                F.lit(to).alias("to"),
-                recipients.alias("cc"),
-                F.col("subject").alias("subject"),
-                F.col("body").alias("body"),
-            )
-        ),
-    )
+    return message.withColumn("payload", json_payload(to, cc or [], F.col("subject"), F.col("body")))
 
 
 def _types(df: DataFrame, cols: list[str]) -> list[tuple[str, str]]:

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 def read_table_stream(
     spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files under ``folder`` whose names match ``glob``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Parquet files anywhere under ``folder`` whose names match ``glob``, read as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
