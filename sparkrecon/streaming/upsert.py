@@ -26,18 +26,33 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, target: str, progress: str) -> None:
-    """Merge one batch of tagged lines into ``target`` by key and record the load watermark."""
+def apply_batch(spark: SparkSession, batch: DataFrame, target: str, progress: str, epoch: int = 0) -> None:
+    """Merge one batch of tagged lines into ``target`` by key and record the load watermark.
+
+    Only the batch's keys are looked up in the target: a semi join of the
+    target's key columns with the batch keys (the small side, broadcast by its
+    measured size) finds the keys already stored, and the batch is anti-joined
+    with that small result. The target is scanned for its two key columns and
+    never shuffled. Each batch records its greatest ``loaded_at`` once under
+    ``progress/epoch=<n>``; the applied watermark is the greatest of them.
+    """
     new = batch.select(*INVOICE_COLUMNS).dropDuplicates(KEY)
     if _has_rows(spark, target):
-        new = new.join(spark.read.parquet(target).select(*KEY), KEY, "left_anti")
-    new.write.mode("append").parquet(target)
-    mark = spark.read.parquet(target).agg(F.max("loaded_at").alias("max_loaded_at"))
-    mark.write.mode("overwrite").parquet(progress)
+        stored = spark.read.parquet(target).select(*KEY).join(new.select(*KEY), KEY, "left_semi")
+        new = new.join(stored, KEY, "left_anti")
+    new.write.mode("append").partitionBy("source").parquet(target)
+    batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("ignore").parquet(f"{progress}/epoch={epoch}")
+
+
+def applied_watermark(spark: SparkSession, progress: str):
+    """The greatest ``loaded_at`` applied so far (NULL before the first batch)."""
+    if not _has_rows(spark, progress):
+        return None
+    return spark.read.parquet(progress).agg(F.max("max_loaded_at")).first()[0]
 
 
 def upsert_invoice_stream(spark: SparkSession, lines_stream: DataFrame, target: str, state: str) -> DataFrame:
     """Run the upsert stream over all available lines and return the target table."""
     progress = f"{state}/progress"
-    run_batches(lines_stream, lambda df, _epoch: apply_batch(spark, df, target, progress), f"{state}/_checkpoints/upsert")
+    run_batches(lines_stream, lambda df, epoch: apply_batch(spark, df, target, progress, epoch), f"{state}/_checkpoints/upsert")
     return spark.read.parquet(target).select(*INVOICE_COLUMNS)

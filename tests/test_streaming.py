@@ -47,13 +47,13 @@ def test_upsert_is_idempotent_and_keeps_late_lines(spark, tmp_path: Path):
     target, progress = str(tmp_path / "lines"), str(tmp_path / "progress")
     early = tag_lines(_lines(spark, _batch(1)), "main")
     late = tag_lines(_lines(spark, _batch(0, late=True)), "main")
-    upsert.apply_batch(spark, early, target, progress)
-    upsert.apply_batch(spark, early, target, progress)
-    upsert.apply_batch(spark, late, target, progress)
+    upsert.apply_batch(spark, early, target, progress, 0)
+    upsert.apply_batch(spark, early, target, progress, 0)
+    upsert.apply_batch(spark, late, target, progress, 1)
     table = spark.read.parquet(target)
     assert table.count() == 4
     assert table.select("source", "line_id").distinct().count() == 4
-    assert spark.read.parquet(progress).first().max_loaded_at == dt.datetime(2025, 4, 2)
+    assert upsert.applied_watermark(spark, progress) == dt.datetime(2025, 4, 2)
 
 
 def test_job_freshness_stream(spark, tmp_path: Path):
