@@ -549,3 +549,11 @@ def ingest_sheet_workbooks(spark: SparkSession, root: str, out: str | None = Non
     from .session import work_folder
 
     return ingest.ingest_sheet_workbooks(spark, read_table(spark, root, "sheet_rows"), out or work_folder(spark, "sheet"))
+
+
+def flagged_month_lines(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    """Source rows behind each company-month flagged by the newest stored run."""
+    from .plans import drilldown
+
+    inputs = _t(spark, root, "anomaly_history", "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows")
+    return drilldown.flagged_month_lines(*inputs, start=start)

@@ -53,3 +53,11 @@ def test_freshness_golden(spark):
     assert (row.day_offset, row.days_stale) == (-3, 3)
     none = freshness.job_freshness(runs, dt.date(2025, 1, 4), "missing").first()
     assert (none.last_run_ts, none.day_offset, none.days_stale) == (None, None, None)
+
+
+@pytest.mark.parametrize("scale", ["small_root", "odd_root"])
+def test_flagged_month_lines_match_sql(spark, request, scale):
+    from sparkrecon.plans import drilldown
+
+    root = request.getfixturevalue(scale)
+    assert_same_rows(jobs.flagged_month_lines(spark, root), drilldown.FLAGGED_MONTH_LINES_SQL, root)
