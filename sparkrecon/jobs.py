@@ -91,7 +91,7 @@ def reconcile_company_totals(spark: SparkSession, root: str, start: int = 140400
 def reconcile_company_totals_truncated(
     spark: SparkSession, root: str, start: int = 140300, threshold=1000
 ) -> DataFrame:
-    """The notebook variant: longer period, threshold 1000, file totals truncated."""
+    """The long-period variant: from 140300, threshold 1000, file totals truncated toward zero."""
     from .plans import company
 
     check = company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="truncate")
