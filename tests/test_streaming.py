@@ -63,3 +63,45 @@ def test_job_freshness_stream(spark, tmp_path: Path):
     df.write.parquet(str(landing / "part"))
     out = checks.job_freshness_stream(spark, read_table_stream(spark, str(landing), df.schema), str(tmp_path / "state")).first()
     assert (out.last_run_ts, out.last_success_ts, out.runs) == (dt.datetime(2025, 2, 1), dt.datetime(2025, 1, 1), 3)
+
+
+def test_monthly_native_stream_resumes_and_equals_batch(spark, tmp_path: Path):
+    from sparkrecon.plans import monthly_native as mn
+
+    ledger = spark.createDataFrame(
+        [(1, "JameMali", 7, "14040103", "USD", "0", "25")],
+        "row_no long, table_info string, company_code int, main_date string, currency_desc string, net_amount string, real_amount string",
+    )
+    sheet = spark.createDataFrame(
+        [], "row_no long, company_code int, main_date int, flag_in_out int, currency_desc string, amount_net double, real_amount double"
+    )
+    published = spark.createDataFrame(
+        [(1, 140401, 7, D(900), None), (2, 140301, 7, D(500), None)],
+        "fact_id long, year_month int, company_code int, real_amount decimal(24,4), dollar_rate decimal(18,10)",
+    )
+    main_rows = [r for i in range(4) for r in _batch(i, late=(i == 3))]
+    sub_rows = [(900 + i, "s", 7, 14040110, 2, 1, "USD", D(0), D("10.5"), dt.datetime(2025, 4, 9)) for i in range(3)]
+    landing_main, landing_sub, state = tmp_path / "main", tmp_path / "sub", str(tmp_path / "state")
+    schema = _lines(spark, []).schema
+    for i in range(2):
+        _lines(spark, main_rows[i * 3:(i + 1) * 3]).coalesce(1).write.parquet(str(landing_main / f"load{i}"))
+    _lines(spark, sub_rows).coalesce(1).write.parquet(str(landing_sub / "load0"))
+
+    def run():
+        return checks.monthly_native_stream(
+            spark,
+            read_table_stream(spark, str(landing_main), schema, files_per_batch=1),
+            read_table_stream(spark, str(landing_sub), schema, files_per_batch=1),
+            ledger, sheet, published, state, start=140300, threshold=-10**9,
+        ).collect()
+
+    run()
+    for i in range(2, 4):
+        _lines(spark, main_rows[i * 3:(i + 1) * 3]).coalesce(1).write.parquet(str(landing_main / f"load{i}"))
+    resumed = sorted(run())
+    batch = sorted(
+        mn.monthly_native_comparison(_lines(spark, main_rows), _lines(spark, sub_rows), ledger, sheet, published, 140300)
+        .where("difference > -1000000000")
+        .collect()
+    )
+    assert resumed == batch and len(batch) == 2
