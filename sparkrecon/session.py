@@ -44,3 +44,36 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/sparkrecon/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(
+    input_bytes: int,
+    executor_cores: int,
+    target_partition_bytes: int = 256 << 20,
+    shuffled_fraction: float = 0.1,
+) -> dict[str, str]:
+    """Session settings sized for an input volume and cluster.
+
+    Scans split files into ``target_partition_bytes`` pieces. The line-level
+    shuffles (documents, duplicate lines, the ledger self-join) carry a few
+    columns, about ``shuffled_fraction`` of the input bytes; shuffles get
+    enough partitions for those to stay near the target size, and adaptive execution
+    coalesces the much smaller post-aggregation shuffles and splits skewed join
+    partitions. Broadcasts stay limited to tables under the threshold.
+    """
+    partitions = max(executor_cores * 2, int(input_bytes * shuffled_fraction) // target_partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
