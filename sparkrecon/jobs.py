@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.jalali import as_date, from_jalali_key, to_jalali_key
+from .operators.rates import rate_table as joined_rates
+from .plans import alerts, company, daily, drilldown, freshness, history, ingest, quality, usd
 from .plans import monthly_native as mn
+from .session import work_folder
+from .sources.files import read_csv_table, write_csv
+from .sources.store import HistoryStore
 from .sources.tables import read_table
 
 
@@ -76,15 +81,11 @@ _COMPANY_INPUTS = ("invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_ro
 
 def company_check_all_differences(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Every company on either side with each side's whole millions and the signed difference."""
-    from .plans import company
-
     return company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="half_even")
 
 
 def reconcile_company_totals(spark: SparkSession, root: str, start: int = 140400, threshold=10) -> DataFrame:
     """Companies whose published export net sales exceed the recomputed ones by more than 10 million rials."""
-    from .plans import company
-
     check = company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="half_even")
     return company.reconcile_company_totals(check, threshold)
 
@@ -93,48 +94,32 @@ def reconcile_company_totals_truncated(
     spark: SparkSession, root: str, start: int = 140300, threshold=1000
 ) -> DataFrame:
     """The long-period variant: from 140300, threshold 1000, file totals truncated toward zero."""
-    from .plans import company
-
     check = company.company_check(*_t(spark, root, *_COMPANY_INPUTS), start=start, rounding="truncate")
     return company.reconcile_company_totals(check, threshold)
 
 
 def company_check_by_month(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """The company check per company and month, both signs."""
-    from .plans import company
-
     return company.company_check_by_month(*_t(spark, root, *_COMPANY_INPUTS[:5]), start=start)
 
 
 def published_company_totals(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Published export net sales per company in whole millions of rials, named from the dimension."""
-
-    from .plans import company
-
     return company.published_company_totals(*_t(spark, root, "published_sales", "company_dim"), start=start)
 
 
 def published_sales_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Published export net sales per company and day in whole millions of rials."""
-
-    from .plans import company
-
     return company.published_sales_daily_totals(*_t(spark, root, "published_sales"))
 
 
 def daily_net_export_sales(spark: SparkSession, root: str) -> DataFrame:
     """Main-system export net sales per company and business day in whole millions of rials."""
-
-    from .plans import company
-
     return company.daily_net_export_sales(*_t(spark, root, "invoice_lines"))
 
 
 def daily_source_gaps(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Company-days whose published net sales in rials differ from the four sources."""
-
-    from .plans import company
-
     return company.daily_source_gaps(*_t(spark, root, *_COMPANY_INPUTS[:5]), start=start)
 
 
@@ -143,9 +128,6 @@ def source_company_totals_export(spark: SparkSession, root: str, start: int = 14
 
     Returns the rows as read back from the written file.
     """
-    from .plans import company
-    from .session import work_folder
-    from .sources.files import read_csv_table, write_csv
 
     df = company.source_company_totals(*_t(spark, root, *_COMPANY_INPUTS[:4]), start=start)
     path = out or work_folder(spark, "source-company-totals")
@@ -158,97 +140,63 @@ def source_company_totals_export(spark: SparkSession, root: str, start: int = 14
 
 def usd_monthly_all_differences(spark: SparkSession, root: str, start: int = 140300) -> DataFrame:
     """Every compared company-month of the USD check, both signs, with its direction."""
-    from .plans import usd
-
     inputs = _t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "published_export", "usd_rates")
     return usd.usd_all_differences(usd.usd_comparison(*inputs, start=start))
 
 
 def reconcile_monthly_usd(spark: SparkSession, root: str, start: int = 140300, threshold=10) -> DataFrame:
     """Company-months whose published USD value exceeds the converted sources by more than 10."""
-    from .plans import usd
-
     inputs = _t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "published_export", "usd_rates")
     return usd.reconcile_monthly_usd(usd.usd_comparison(*inputs, start=start), threshold)
 
 
 def usd_sales_total(spark: SparkSession, root: str, after: int = 14040101) -> DataFrame:
     """Export sales in USD over all time and strictly after a day, with monthly rates."""
-
-    from .plans import usd
-
     return usd.usd_sales_total(*_t(spark, root, "invoice_lines", "usd_rates"), after=after)
 
 
 def usd_sales_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Export sales in USD per month (the monthly breakdown of the USD total)."""
-
-    from .plans import usd
-
     return usd.usd_sales_by_month(*_t(spark, root, "invoice_lines", "usd_rates"))
 
 
 def line_usd_values(spark: SparkSession, root: str) -> DataFrame:
     """Every main invoice line with its currency code, monthly rate and USD value."""
-
-    from .plans import usd
-
     return usd.line_usd_values(*_t(spark, root, "invoice_lines", "usd_rates"))
 
 
 def monthly_export_trend(spark: SparkSession, root: str) -> DataFrame:
     """Main export sales in USD per company and month beside the previous month's."""
-
-    from .plans import usd
-
     return usd.monthly_export_trend(*_t(spark, root, "invoice_lines", "usd_rates"))
 
 
 def top_companies_by_usd(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The five companies with the largest export sales in USD in each Jalali year."""
-
-    from .plans import usd
-
     return usd.top_companies_by_usd(*_t(spark, root, "invoice_lines", "usd_rates"), n=n)
 
 
 def published_export_usd_monthly(spark: SparkSession, root: str, start: int = 140300) -> DataFrame:
     """Published export value in USD per company and month from each row's own rate."""
-
-    from .plans import usd
-
     return usd.published_export_usd_monthly(*_t(spark, root, "published_export"), start=start)
 
 
 def published_export_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Published export company-months holding rows without a dollar rate."""
-
-    from .plans import usd
-
     return usd.published_export_rate_gaps(*_t(spark, root, "published_export"))
 
 
 def rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Month and currency pairs used by export rows but missing from the rate table."""
-
-    from .plans import usd
-
     return usd.rate_gaps(*_t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "usd_rates"))
 
 
 def rate_sheet_validation(spark: SparkSession, root: str) -> DataFrame:
     """Missing, repeated and conflicting rates per currency and month of the rate sheet."""
-
-    from .plans import usd
-
     return usd.rate_sheet_validation(*_t(spark, root, "usd_rates", "currency_names"))
 
 
 def rate_table(spark: SparkSession, root: str) -> DataFrame:
     """Checked monthly USD rates named by currency."""
-
-    from .operators.rates import rate_table as joined_rates
-
     return joined_rates(*_t(spark, root, "usd_rates", "currency_names"))
 
 
@@ -258,8 +206,6 @@ def rate_table(spark: SparkSession, root: str) -> DataFrame:
 def open_store(spark: SparkSession, root: str, store: str | None = None):
     """The history store at ``store``; by default a new one under the checkpoint folder,
     seeded with the folder's ``anomaly_history`` table."""
-    from .session import work_folder
-    from .sources.store import HistoryStore
 
     if store is not None:
         return HistoryStore(spark, store)
@@ -270,64 +216,42 @@ def open_store(spark: SparkSession, root: str, store: str | None = None):
 
 def current_anomalies(spark: SparkSession, root: str, as_of=None, start: int = 140400) -> DataFrame:
     """The newest stored run's anomalies when that run is the run day's, else no rows."""
-    from .plans import history
-
     day = resolve_as_of(spark, root, as_of)
     return history.current_anomalies(read_table(spark, root, "anomaly_history"), run_date_of(day), start)
 
 
 def history_latest_keys(spark: SparkSession, root: str) -> DataFrame:
     """The greatest stored run day and its month."""
-
-    from .plans import history
-
     return history.history_latest_keys(read_table(spark, root, "anomaly_history"))
 
 
 def latest_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored run day and the one before it."""
-
-    from .plans import history
-
     return history.latest_snapshot_pair(read_table(spark, root, "anomaly_history"))
 
 
 def top_anomalies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ten largest over-reported company-months of the newest stored run."""
-
-    from .plans import history
-
     return history.top_anomalies(read_table(spark, root, "anomaly_history"), n)
 
 
 def anomaly_persistence(spark: SparkSession, root: str) -> DataFrame:
     """How long each company-month has stayed flagged, with its longest unbroken streak."""
-
-    from .plans import history
-
     return history.anomaly_persistence(read_table(spark, root, "anomaly_history"))
 
 
 def history_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per stored run: rows, company-months, total difference and rows stored twice."""
-
-    from .plans import history
-
     return history.history_run_summary(read_table(spark, root, "anomaly_history"))
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Company-months added, cleared or changed between the previous and the newest run."""
-
-    from .plans import history
-
     return history.snapshot_diff(read_table(spark, root, "anomaly_history"))
 
 
 def history_recheck(spark: SparkSession, root: str, start: int = 140400, threshold=100) -> DataFrame:
     """The newest stored anomalies against today's native comparison."""
-    from .plans import history
-
     return history.history_recheck(
         read_table(spark, root, "anomaly_history"), monthly_native_comparison(spark, root, start), threshold
     )
@@ -335,9 +259,6 @@ def history_recheck(spark: SparkSession, root: str, start: int = 140400, thresho
 
 def anomaly_history_dedup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The history rewritten with repeated rows reduced to one, as a new complete table version."""
-    from .plans import daily
-    from .session import work_folder
-
     hs = open_store(spark, root, store)
     return daily.rewrite_deduplicated(hs, work_folder(spark, "history-dedup"))
 
@@ -347,24 +268,16 @@ def anomaly_history_dedup(spark: SparkSession, root: str, store: str | None = No
 
 def job_freshness(spark: SparkSession, root: str, as_of=None, job_name: str = "sales_integrated_refresh") -> DataFrame:
     """How many days before the run day the upstream refresh job last finished."""
-
-    from .plans import freshness
-
     return freshness.job_freshness(read_table(spark, root, "job_runs"), resolve_as_of(spark, root, as_of), job_name)
 
 
 def job_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Runs per upstream job and Jalali month by status, with the last finish time."""
-
-    from .plans import freshness
-
     return freshness.job_run_summary(read_table(spark, root, "job_runs"))
 
 
 def alert_outbox(spark: SparkSession, root: str, as_of=None, start: int = 140400) -> DataFrame:
     """The one message row for the run day: current anomalies or an all-clear, with staleness."""
-    from .plans import alerts, freshness, history
-
     day = resolve_as_of(spark, root, as_of)
     run_date = run_date_of(day)
     current = history.current_anomalies(read_table(spark, root, "anomaly_history"), run_date, start)
@@ -374,8 +287,6 @@ def alert_outbox(spark: SparkSession, root: str, as_of=None, start: int = 140400
 
 def company_alert_outbox(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The company-level message built from the truncated company check."""
-    from .plans import alerts, freshness
-
     day = resolve_as_of(spark, root, as_of)
     rows = reconcile_company_totals_truncated(spark, root)
     fresh = freshness.job_freshness(read_table(spark, root, "job_runs"), day)
@@ -387,8 +298,6 @@ def company_alert_outbox(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def store_anomalies_once(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
     """Append the run day's native anomalies to the history unless the day is stored."""
-    from .plans import daily
-
     day = resolve_as_of(spark, root, as_of)
     hs = open_store(spark, root, store)
     anomalies = reconcile_monthly_native(spark, root, as_of=day)
@@ -397,9 +306,6 @@ def store_anomalies_once(spark: SparkSession, root: str, as_of=None, store: str
 
 def write_daily_snapshot(spark: SparkSession, root: str, as_of=None, snapshots: str | None = None) -> DataFrame:
     """Write the run day's native anomalies as a dated CSV snapshot; return the rows written."""
-    from .plans import daily
-    from .session import work_folder
-
     day = resolve_as_of(spark, root, as_of)
     folder = snapshots or work_folder(spark, "snapshots")
     return daily.write_daily_snapshot(spark, reconcile_monthly_native(spark, root, as_of=day), folder, run_date_of(day))
@@ -409,9 +315,6 @@ def daily_run(
     spark: SparkSession, root: str, as_of=None, store: str | None = None, snapshots: str | None = None
 ) -> DataFrame:
     """One day end to end; returns the message row."""
-    from .plans import daily
-    from .session import work_folder
-
     day = resolve_as_of(spark, root, as_of)
     hs = open_store(spark, root, store)
     folder = snapshots or f"{hs.root}/snapshots"
@@ -424,8 +327,6 @@ def history_backfill(
     spark: SparkSession, root: str, from_day=None, to_day=None, store: str | None = None
 ) -> DataFrame:
     """Store every missed run day in a range once; by default from the first stored day to the run day."""
-    from .plans import daily
-
     hs = open_store(spark, root, store)
     last = as_of_date(to_day) if to_day is not None else resolve_as_of(spark, root)
     first = as_of_date(from_day) if from_day is not None else (daily.first_stored_day(hs) or last)
@@ -443,170 +344,108 @@ def _facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def duplicate_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines stored more than once, with copies and the extra net amount."""
-
-    from .plans import quality
-
     return quality.duplicate_invoice_lines(*_t(spark, root, "invoice_lines", "subsidiary_lines"))
 
 
 def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines rolled up to documents, flagging documents loaded more than once."""
-
-    from .plans import quality
-
     return quality.invoice_documents(*_t(spark, root, "invoice_lines", "subsidiary_lines"))
 
 
 def source_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count beside distinct key and company counts per fact table."""
-
-    from .plans import quality
-
     return quality.source_key_profile(_facts(spark, root))
 
 
 def unknown_companies(spark: SparkSession, root: str) -> DataFrame:
     """Company codes used by fact rows but missing from the company dimension."""
-
-    from .plans import quality
-
     return quality.unknown_companies(_facts(spark, root), read_table(spark, root, "company_dim"))
 
 
 def company_row_share(spark: SparkSession, root: str) -> DataFrame:
     """Each company's share of the rows of each fact table."""
-
-    from .plans import quality
-
     return quality.company_row_share(_facts(spark, root))
 
 
 def currency_label_audit(spark: SparkSession, root: str) -> DataFrame:
     """Each raw currency label per source with the code it maps to, exact and trimmed."""
-
-    from .plans import quality
-
     return quality.currency_label_audit(*_t(spark, root, *_FACTS[:4]))
 
 
 def company_dim_name_issues(spark: SparkSession, root: str) -> DataFrame:
     """Company names that differ from their normalised Persian spelling."""
-
-    from .plans import quality
-
     return quality.company_dim_name_issues(read_table(spark, root, "company_dim"))
 
 
 def ledger_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Ledger lines repeating every column of the line before them."""
-
-    from .plans import quality
-
     return quality.ledger_repeated_lines(read_table(spark, root, "ledger_rows"))
 
 
 def ledger_origin_totals(spark: SparkSession, root: str) -> DataFrame:
     """Parsed ledger amounts per origin label and month, and whether the origin filter keeps them."""
-
-    from .plans import quality
-
     return quality.ledger_origin_totals(read_table(spark, root, "ledger_rows"))
 
 
 def returns_ratio_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Returns as a share of export sales per company and month, by rial value."""
-
-    from .plans import quality
-
     return quality.returns_ratio_monthly(read_table(spark, root, "invoice_lines"))
 
 
 def invoice_type_pivot(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Main export native amounts per company and month split into sales, returns and other."""
-
-    from .plans import quality
-
     return quality.invoice_type_pivot(read_table(spark, root, "invoice_lines"), start)
 
 
 def export_sales_by_currency_month(spark: SparkSession, root: str) -> DataFrame:
     """Main export sales, returns and net per month in each currency's own units."""
-
-    from .plans import quality
-
     return quality.export_sales_by_currency_month(read_table(spark, root, "invoice_lines"))
 
 
 def company_currency_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of each currency in a company's export sale lines per Jalali year."""
-
-    from .plans import quality
-
     return quality.company_currency_mix(read_table(spark, root, "invoice_lines"))
 
 
 def subsidiary_daily_rollup(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Subsidiary amounts rounded per day, company and label, then summed to the month."""
-
-    from .plans import quality
-
     return quality.subsidiary_daily_rollup(read_table(spark, root, "subsidiary_lines"), start)
 
 
 def jalali_load_days(spark: SparkSession, root: str) -> DataFrame:
     """Lines loaded per Jalali load day, and how many belong to an earlier business month."""
-
-    from .plans import quality
-
     return quality.jalali_load_days(*_t(spark, root, "invoice_lines", "subsidiary_lines"))
 
 
 def late_line_restatements(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Restated closed months; the cut-off defaults to the start of the run day."""
-    from .plans import quality
-
     cut = cutoff if cutoff is not None else dt.datetime.combine(resolve_as_of(spark, root), dt.time())
     return quality.late_line_restatements(read_table(spark, root, "invoice_lines"), cut)
 
 
 def outlier_lines(spark: SparkSession, root: str, factor: int = 20) -> DataFrame:
     """Main lines whose net amount exceeds 20 times their company's exact median line."""
-
-    from .plans import quality
-
     return quality.outlier_lines(read_table(spark, root, "invoice_lines"), factor)
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 99th percentile of line net amounts per company."""
-
-    from .plans import quality
-
     return quality.approx_amount_quantiles(read_table(spark, root, "invoice_lines"))
 
 
 def approx_distinct_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct invoice documents per company and month."""
-
-    from .plans import quality
-
     return quality.approx_distinct_invoices(read_table(spark, root, "invoice_lines"))
 
 
 def company_month_coverage(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Which inputs hold rows for each company-month, and whether it is compared."""
-
-    from .plans import quality
-
     inputs = _t(spark, root, "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows", "published_export")
     return quality.company_month_coverage(*inputs, start=start)
 
 
 def export_rows_union(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """The export rows of the four source systems stacked into one canonical table."""
-
-    from .plans import quality
-
     return quality.export_rows_union(*_t(spark, root, *_FACTS[:4]), start=start)
 
 
@@ -615,36 +454,22 @@ def export_rows_union(spark: SparkSession, root: str, start: int = 140400) -> Da
 
 def ingest_invoice_extract(spark: SparkSession, root: str, start: int = 140400, out: str | None = None) -> DataFrame:
     """Both invoice systems written as one canonical table partitioned by month."""
-
-    from .plans import ingest
-    from .session import work_folder
-
     main, sub = _t(spark, root, "invoice_lines", "subsidiary_lines")
     return ingest.ingest_invoice_extract(spark, main, sub, out or work_folder(spark, "invoice-extract"), start)
 
 
 def ingest_ledger_file(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The ledger text written as typed rows, with a quarantine of values that do not parse."""
-
-    from .plans import ingest
-    from .session import work_folder
-
     base = out or work_folder(spark, "ledger")
     return ingest.ingest_ledger_file(spark, read_table(spark, root, "ledger_rows"), f"{base}/typed", f"{base}/quarantine")
 
 
 def ingest_sheet_workbooks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The workbook rows written in the canonical typed schema."""
-
-    from .plans import ingest
-    from .session import work_folder
-
     return ingest.ingest_sheet_workbooks(spark, read_table(spark, root, "sheet_rows"), out or work_folder(spark, "sheet"))
 
 
 def flagged_month_lines(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Source rows behind each company-month flagged by the newest stored run."""
-    from .plans import drilldown
-
     inputs = _t(spark, root, "anomaly_history", "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows")
     return drilldown.flagged_month_lines(*inputs, start=start)

@@ -349,7 +349,7 @@ def export_rows_union(main, subsidiary, ledger_rows, sheet_rows, start: int = 14
 
 # Reference SQL (DuckDB), used by the tests as oracles.
 def _sql():
-    from ..sql_fragments import ALIASES, LEDGER_TYPED, RIAL, SHEET_TYPED, code_of, strip
+    from ..sql_fragments import LEDGER_TYPED, RIAL, SHEET_TYPED, code_of, strip
 
     native = f"coalesce(CASE WHEN currency_desc IS NULL OR contains(currency_desc, {RIAL}) THEN net_amount ELSE real_amount END, 0)"
     union_tables = " UNION ALL ".join(
