@@ -8,16 +8,31 @@ table and listed, with their raw text, in a quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, IntegerType, StringType, StructField, StructType
 
 from ..functions.jalali import year_month
 from ..functions.numbers import parse_amount, parse_date_key
 from ..functions.text import strip_text
+from .files import read_delimited
 
 # The ledger origin that holds the export ledger lines.
 LEDGER_ORIGIN = "JameMali"
 
+# The ledger export as text: every value is kept as written until parsed.
+LEDGER_TEXT_SCHEMA = StructType(
+    [
+        StructField("row_no", LongType()),
+        StructField("table_info", StringType()),
+        StructField("company_code", IntegerType()),
+        StructField("main_date", StringType()),
+        StructField("currency_desc", StringType()),
+        StructField("net_amount", StringType()),
+        StructField("real_amount", StringType()),
+    ]
+)
+
 LEDGER_COLUMNS = (
     "row_no",
     "table_info",
@@ -73,3 +88,8 @@ def ledger_quarantine(ledger_rows: DataFrame) -> DataFrame:
 def export_ledger(ledger: DataFrame, origin: str = LEDGER_ORIGIN) -> DataFrame:
     """Typed ledger rows of the export origin (exact text match, so padded labels drop)."""
     return ledger.where(F.col("table_info") == origin)
+
+
+def read_ledger_export(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The delimited ledger export (header line, with or without a byte-order mark) as text rows."""
+    return read_delimited(spark, path, LEDGER_TEXT_SCHEMA, sep)

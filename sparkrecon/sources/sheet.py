@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions.jalali import year_month
 from ..functions.numbers import MONEY, money_from_double
+from .workbooks import read_workbooks
+
+# Columns of the workbook export, by header name.
+SHEET_WORKBOOK_SCHEMA = StructType(
+    [
+        StructField("row_no", LongType()),
+        StructField("company_code", IntegerType()),
+        StructField("main_date", IntegerType()),
+        StructField("flag_in_out", IntegerType()),
+        StructField("currency_desc", StringType()),
+        StructField("amount_net", DoubleType()),
+        StructField("real_amount", DoubleType()),
+    ]
+)
 
 SHEET_COLUMNS = (
     "row_no",
@@ -37,3 +52,8 @@ def conform_sheet(sheet_rows: DataFrame) -> DataFrame:
 def export_sheet(sheet: DataFrame, export_flag: int = 2) -> DataFrame:
     """Conformed sheet rows flagged as export."""
     return sheet.where(F.col("sale_type") == export_flag)
+
+
+def read_sheet_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
+    """All workbook exports under ``path`` as sheet rows (first or named sheet)."""
+    return read_workbooks(spark, path, SHEET_WORKBOOK_SCHEMA, sheet).drop("source_file")

@@ -90,3 +90,21 @@ def test_append_once_guard(spark, tmp_path: Path):
     spark.createDataFrame([(1, 10)], "v int, run_date int").write.partitionBy("run_date").parquet(target)
     new = spark.createDataFrame([(2, 10), (3, 11)], "v int, run_date int")
     assert [r.v for r in append_once(new, target).collect()] == [3]
+
+
+def test_ledger_text_file_to_typed_rows(spark, tmp_path: Path):
+    from sparkrecon.sources.ledger import parse_ledger, read_ledger_export
+
+    # Made-up ledger export lines, with the byte-order mark a spreadsheet writes.
+    text = (
+        "﻿row_no,table_info,company_code,main_date,currency_desc,net_amount,real_amount\n"
+        '1,JameMali,1027,14041110,USD,"1,234.50",۱۲.۵\n'
+        "2,JameMali ,1027, 14041111.0,Euro,n/a,\n"
+    )
+    path = tmp_path / "ledger.txt"
+    path.write_text(text, encoding="utf-8")
+    rows = sorted(parse_ledger(read_ledger_export(spark, str(path))).collect())
+    assert [(r.row_no, r.table_info, r.date_key, r.year_month, r.net_amount, r.real_amount) for r in rows] == [
+        (1, "JameMali", 14041110, 140411, 1234.5, 12.5),
+        (2, "JameMali ", 14041111, 140411, None, None),
+    ]
