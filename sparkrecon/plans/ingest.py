@@ -18,17 +18,19 @@ def ingest_invoice_extract(spark: SparkSession, main: DataFrame, subsidiary: Dat
     """Both invoice systems from ``start`` on, written as one table partitioned by ``year_month``."""
     lines = extract_invoices(main, subsidiary, start)
     lines.sortWithinPartitions("year_month").write.mode("overwrite").partitionBy("year_month").parquet(out)
-    return spark.read.parquet(out).select(*INVOICE_COLUMNS)
+    return spark.read.schema(lines.schema).parquet(out).select(*INVOICE_COLUMNS)
 
 
 def ingest_ledger_file(spark: SparkSession, ledger_rows: DataFrame, out: str, quarantine: str) -> DataFrame:
     """Typed ledger rows written as a table, and the values that did not parse written beside it."""
-    parse_ledger(ledger_rows).write.mode("overwrite").parquet(out)
+    typed = parse_ledger(ledger_rows)
+    typed.write.mode("overwrite").parquet(out)
     ledger_quarantine(ledger_rows).write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(out).select(*LEDGER_COLUMNS)
+    return spark.read.schema(typed.schema).parquet(out).select(*LEDGER_COLUMNS)
 
 
 def ingest_sheet_workbooks(spark: SparkSession, sheet_rows: DataFrame, out: str) -> DataFrame:
     """Workbook rows conformed to the canonical schema and written as a table."""
-    conform_sheet(sheet_rows).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*SHEET_COLUMNS)
+    conformed = conform_sheet(sheet_rows)
+    conformed.write.mode("overwrite").parquet(out)
+    return spark.read.schema(conformed.schema).parquet(out).select(*SHEET_COLUMNS)

@@ -41,6 +41,14 @@ def run_to_table(aggregated: DataFrame, table: str, checkpoint: str, name: str |
         writer = writer.queryName(name)
     query = writer.foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
+    if not _exists(aggregated.sparkSession, table):
+        aggregated.sparkSession.createDataFrame([], aggregated.schema).write.mode("ignore").parquet(table)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -55,4 +55,7 @@ def upsert_invoice_stream(spark: SparkSession, lines_stream: DataFrame, target:
     """Run the upsert stream over all available lines and return the target table."""
     progress = f"{state}/progress"
     run_batches(lines_stream, lambda df, epoch: apply_batch(spark, df, target, progress, epoch), f"{state}/_checkpoints/upsert")
-    return spark.read.parquet(target).select(*INVOICE_COLUMNS)
+    schema = lines_stream.select(*INVOICE_COLUMNS).schema
+    if not _has_rows(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target).select(*INVOICE_COLUMNS)
