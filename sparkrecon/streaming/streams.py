@@ -30,21 +30,28 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
-def run_to_table(aggregated: DataFrame, table: str, checkpoint: str, name: str | None = None) -> None:
-    """Run a streaming aggregation over all available input, keeping its complete result in ``table``."""
+def start_to_table(aggregated: DataFrame, table: str, checkpoint: str):
+    """Start a streaming aggregation over all available input that keeps its complete result in ``table``."""
 
     def write(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
     writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.foreachBatch(write).trigger(availableNow=True).start()
+    return writer.foreachBatch(write).trigger(availableNow=True).start()
+
+
+def finish_table(query, aggregated: DataFrame, table: str) -> None:
+    """Wait for a query from :func:`start_to_table`; an input without files leaves an empty table."""
     query.awaitTermination()
     if not _exists(aggregated.sparkSession, table):
         aggregated.sparkSession.createDataFrame([], aggregated.schema).write.mode("ignore").parquet(table)
 
 
+def run_to_table(aggregated: DataFrame, table: str, checkpoint: str) -> None:
+    """Run a streaming aggregation over all available input, keeping its complete result in ``table``."""
+    finish_table(start_to_table(aggregated, table, checkpoint), aggregated, table)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
