@@ -473,3 +473,9 @@ def flagged_month_lines(spark: SparkSession, root: str, start: int = 140400) ->
     """Source rows behind each company-month flagged by the newest stored run."""
     inputs = _t(spark, root, "anomaly_history", "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows")
     return drilldown.flagged_month_lines(*inputs, start=start)
+
+
+def source_share_monthly(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    """Each source's share of the recomputed native total per company and month, and the dominant source."""
+    inputs = _t(spark, root, "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows")
+    return mn.source_share_monthly(*inputs, start=start)

@@ -104,6 +104,48 @@ def published_monthly(published_export: DataFrame, start: int) -> DataFrame:
     )
 
 
+def align_monthly_sources(main: DataFrame, subsidiary: DataFrame, ledger: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The four monthly source totals side by side, absent sources 0, with their sum."""
+    aligned = align_sources(
+        {"sheet_amount": sheet, "ledger_amount": ledger, "main_amount": main, "subsidiary_amount": subsidiary},
+        KEYS,
+    )
+    total = sum((F.col(c) for c in SOURCE_COLUMNS[1:]), F.col(SOURCE_COLUMNS[0]))
+    return aligned.withColumn("source_total", total.cast(WIDE_MONEY))
+
+
+def source_share_monthly(
+    invoice_lines: DataFrame,
+    subsidiary_lines: DataFrame,
+    ledger_rows: DataFrame,
+    sheet_rows: DataFrame,
+    start: int = 140400,
+) -> DataFrame:
+    """Each source's share of the recomputed native total per company and month.
+
+    Shares are signed ratios (returns can make a source negative) and NULL when
+    the total is 0; ``dominant_source`` is the source with the largest absolute
+    amount (ties go to the first of main, subsidiary, ledger, sheet).
+    """
+    aligned = align_monthly_sources(
+        main_monthly(main_partials(main_lines(invoice_lines, start))),
+        subsidiary_monthly(subsidiary_partials(subsidiary_lines_of(subsidiary_lines, start))),
+        ledger_monthly(ledger_rows, start),
+        sheet_monthly(sheet_rows, start),
+    )
+    names = ["main", "subsidiary", "ledger", "sheet"]
+    total = F.col("source_total")
+
+    def share(name: str):
+        return F.when(total != 0, F.col(f"{name}_amount").cast("double") / total.cast("double"))
+
+    biggest = F.greatest(*[F.abs(F.col(f"{n}_amount")) for n in names])
+    dominant = F.coalesce(*[F.when(F.abs(F.col(f"{n}_amount")) == biggest, F.lit(n)) for n in names])
+    return aligned.select(
+        *KEYS, "source_total", *[share(n).alias(f"{n}_share") for n in names], dominant.alias("dominant_source")
+    )
+
+
 def compare_monthly(
     main: DataFrame,
     subsidiary: DataFrame,
@@ -112,13 +154,8 @@ def compare_monthly(
     published: DataFrame,
 ) -> DataFrame:
     """Align the four monthly source totals and join the published totals (inner)."""
-    aligned = align_sources(
-        {"sheet_amount": sheet, "ledger_amount": ledger, "main_amount": main, "subsidiary_amount": subsidiary},
-        KEYS,
-    )
-    total = sum((F.col(c) for c in SOURCE_COLUMNS[1:]), F.col(SOURCE_COLUMNS[0]))
     return (
-        aligned.withColumn("source_total", total.cast(WIDE_MONEY))
+        align_monthly_sources(main, subsidiary, ledger, sheet)
         .join(published, KEYS, "inner")
         .withColumn("difference", (F.col("published_total") - F.col("source_total")).cast(WIDE_MONEY))
         .select(*HISTORY_COLUMNS[:-1])
@@ -243,6 +280,24 @@ def _reconcile_sql() -> str:
 SELECT *, CAST({RUN_DATE} AS INTEGER) AS run_date FROM comparison WHERE difference > 100"""
 
 
+def _source_share_sql() -> str:
+    names = ["main", "subsidiary", "ledger", "sheet"]
+    shares = ", ".join(
+        f"CASE WHEN t <> 0 THEN CAST({n} AS DOUBLE) / CAST(t AS DOUBLE) END AS {n}_share" for n in names
+    )
+    big = "greatest(" + ", ".join(f"abs({n})" for n in names) + ")"
+    dominant = "CASE " + " ".join(f"WHEN abs({n}) = {big} THEN '{n}'" for n in names) + " END"
+    return _comparison_sql().replace("comparison AS (", "unused AS (") + f""",
+typed AS (
+  SELECT company_code, year_month,
+         CAST(main_amount AS DECIMAL(38,4)) AS main, CAST(subsidiary_amount AS DECIMAL(38,4)) AS subsidiary,
+         CAST(ledger_amount AS DECIMAL(38,4)) AS ledger, CAST(sheet_amount AS DECIMAL(38,4)) AS sheet,
+         CAST(sheet_amount + ledger_amount + main_amount + subsidiary_amount AS DECIMAL(38,4)) AS t
+  FROM aligned
+)
+SELECT company_code, year_month, t AS source_total, {shares}, {dominant} AS dominant_source FROM typed"""
+
+
 def _all_differences_sql() -> str:
     return _comparison_sql() + """
 SELECT *, CASE WHEN difference > 0 THEN 'over' WHEN difference < 0 THEN 'under' ELSE 'equal' END AS direction
@@ -251,3 +306,4 @@ FROM comparison"""
 
 RECONCILE_MONTHLY_NATIVE_SQL = _reconcile_sql()
 MONTHLY_NATIVE_ALL_DIFFERENCES_SQL = _all_differences_sql()
+SOURCE_SHARE_MONTHLY_SQL = _source_share_sql()

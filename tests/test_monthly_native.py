@@ -55,3 +55,9 @@ def test_golden_monthly_case(spark):
     out = mn.monthly_native_anomalies(mn.monthly_native_comparison(main, sub, ledger, sheet, pub), 14040601)
     got = {(r.year_month, r.source_total, r.difference) for r in out.collect()}
     assert got == {(140401, D(950), D(1050)), (140402, D(500), D(200))}
+
+
+@pytest.mark.parametrize("scale", ["small_root", "odd_root"])
+def test_source_share_matches_sql(spark, scale, request):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(jobs.source_share_monthly(spark, root), mn.SOURCE_SHARE_MONTHLY_SQL, root)
