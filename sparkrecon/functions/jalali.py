@@ -38,6 +38,15 @@ def jalali_date_key(day: Column | str) -> Column:
     return (year * 10000 + month * 100 + dom).cast("int")
 
 
+def jalali_key_to_date(key: Column | str) -> Column:
+    """Gregorian date of a Jalali ``YYYYMMDD`` integer key."""
+    k = _col(key)
+    y, m, d = F.floor(k / 10000), F.floor(k / 100) % 100, k % 100
+    j = F.when(m <= 6, (m - 1) * 31 + d - 1).otherwise(186 + (m - 7) * 30 + d - 1)
+    n = F.lit(365) * (y - 1) + F.floor((y * 8 + 21) / 33) + j
+    return F.date_add(F.lit("1970-01-01").cast("date"), (n - _EPOCH_SHIFT).cast("int"))
+
+
 def jalali_month_key(day: Column | str) -> Column:
     """Gregorian date (or timestamp) column to a Jalali ``YYYYMM`` integer."""
     return F.floor(jalali_date_key(day) / 100).cast("int")

@@ -479,3 +479,8 @@ def source_share_monthly(spark: SparkSession, root: str, start: int = 140400) ->
     """Each source's share of the recomputed native total per company and month, and the dominant source."""
     inputs = _t(spark, root, "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows")
     return mn.source_share_monthly(*inputs, start=start)
+
+
+def alert_replay(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    """The daily message for every stored run day, rebuilt from the history and the job log."""
+    return alerts.alert_replay(*_t(spark, root, "anomaly_history", "job_runs"), start=start)

@@ -61,3 +61,39 @@ def test_flagged_month_lines_match_sql(spark, request, scale):
 
     root = request.getfixturevalue(scale)
     assert_same_rows(jobs.flagged_month_lines(spark, root), drilldown.FLAGGED_MONTH_LINES_SQL, root)
+
+
+def test_alert_replay_counts_and_staleness(spark, mid_root):
+    from conftest import duck
+
+    got = {r.run_date: r for r in jobs.alert_replay(spark, mid_root).collect()}
+    con = duck(mid_root)
+    want = dict(con.execute(
+        "SELECT run_date, count(*) FILTER (WHERE year_month >= 140400) FROM anomaly_history GROUP BY run_date"
+    ).fetchall())
+    assert {k: r.anomaly_count for k, r in got.items()} == want
+    assert all((r.status == "alert") == (r.anomaly_count > 0) for r in got.values())
+    newest = max(got)
+    assert got[newest].subject.startswith(f"Export reconciliation {newest}")
+
+
+def test_alert_replay_staleness_is_as_of_each_day(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from sparkrecon.plans import alerts
+
+    history = spark.createDataFrame(
+        [(14040110, 7, 140401, D(1), D(1), D(1), D(1), D(4), D(500), D(496)), (14040120, 7, 140401, D(1), D(1), D(1), D(1), D(4), D(500), D(496))],
+        "run_date int, company_code int, year_month int, sheet_amount decimal(24,4), ledger_amount decimal(24,4), main_amount decimal(24,4), subsidiary_amount decimal(24,4), source_total decimal(24,4), published_total decimal(24,4), difference decimal(24,4)",
+    )
+    runs = spark.createDataFrame(
+        [(1, "sales_integrated_refresh", dt.datetime(2025, 3, 29, 8), "Succeeded"),
+         (2, "sales_integrated_refresh", dt.datetime(2025, 4, 8, 8), "Failed"),
+         (3, "other", dt.datetime(2025, 4, 9), "Succeeded")],
+        "run_id long, job_name string, last_run_ts timestamp_ntz, status string",
+    )
+    got = {r.run_date: r.body for r in alerts.alert_replay(history, runs).collect()}
+    # 14040110 is 2025-03-30 (one day after the first finish); 14040120 is 2025-04-09.
+    assert "refreshed 1 days ago" in got[14040110]
+    assert "refreshed 1 days ago" in got[14040120]

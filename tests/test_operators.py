@@ -128,3 +128,9 @@ def test_messages(spark):
     assert "&lt;b&gt;&amp;&#39;&quot;" in html
     payload = spark.range(1).select(json_payload("a@example.org", ["b@example.org"], F.lit("s"), F.lit("b")).alias("p")).first().p
     assert payload == '{"to":"a@example.org","cc":["b@example.org"],"subject":"s","body":"b"}'
+
+
+def test_jalali_key_to_date_inverts_the_key(spark):
+    df = spark.range(0, 30000, 7).select(F.date_add(F.lit("1995-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    back = df.select("d", jalali.jalali_key_to_date(jalali.jalali_date_key("d")).alias("b"))
+    assert back.where("d <> b").count() == 0
