@@ -136,16 +136,19 @@ def alert_replay(history: DataFrame, job_runs: DataFrame, start: int = 140400, j
     A run day reports its own stored rows (from month ``start`` on). Its
     staleness is measured from the job's latest finish on or before that day:
     run days and job finishes are put on one time line and the latest finish
-    is carried forward with a window. The time line has one row per run day
-    and per job run, far fewer than any fact table.
+    is carried forward with a window. Job finishes are first reduced to one
+    row per day, so the time line is bounded by the calendar, not by the size
+    of the job log.
     """
     runs = history.select("run_date").distinct()
-    finishes = job_runs.where((F.col("job_name") == job_name) & F.col("last_run_ts").isNotNull())
+    finishes = (
+        job_runs.where((F.col("job_name") == job_name) & F.col("last_run_ts").isNotNull())
+        .groupBy(jalali_date_key("last_run_ts").alias("day_key"))
+        .agg(F.max(F.col("last_run_ts").cast("timestamp_ntz")).alias("ts"))
+    )
     timeline = runs.select(
         F.col("run_date").alias("day_key"), F.lit(1).alias("order"), F.lit(None).cast("timestamp_ntz").alias("ts"),
-    ).unionByName(
-        finishes.select(jalali_date_key("last_run_ts").alias("day_key"), F.lit(0).alias("order"), F.col("last_run_ts").cast("timestamp_ntz").alias("ts"))
-    )
+    ).unionByName(finishes.select("day_key", F.lit(0).alias("order"), "ts"))
     upto = Window.orderBy("day_key", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = timeline.withColumn("last_ts", F.max("ts").over(upto)).where(F.col("order") == 1)
     freshness = carried.select(
