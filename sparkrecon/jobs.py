@@ -258,9 +258,8 @@ def history_recheck(spark: SparkSession, root: str, start: int = 140400, thresho
 
 
 def anomaly_history_dedup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """The history rewritten with repeated rows reduced to one, as a new complete table version."""
-    hs = open_store(spark, root, store)
-    return daily.rewrite_deduplicated(hs, work_folder(spark, "history-dedup"))
+    """The history with repeated rows reduced to one, replacing the stored table atomically."""
+    return daily.rewrite_deduplicated(open_store(spark, root, store))
 
 
 # Upstream freshness and messages
