@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.jalali import jalali_date_key, jalali_month_key, jalali_year, year_month
 from ..functions.numbers import WIDE_MONEY, signed_by_type
 from ..functions.text import currency_code, native_amount, normalise_name
-from ..operators.ordering import previous_key
+from ..operators.ordering import with_previous_row
 from ..operators.quantiles import exact_lower_median
 from ..sources.invoices import from_period, tag_lines
 from ..sources.ledger import export_ledger, parse_ledger
@@ -137,15 +137,10 @@ LEDGER_CONTENT = ["table_info", "company_code", "main_date", "currency_desc", "n
 
 def ledger_repeated_lines(ledger_rows: DataFrame) -> DataFrame:
     """Ledger lines repeating every column of the line with the next smaller row number."""
-    with_prev = previous_key(ledger_rows, "row_no")
-    prev = ledger_rows.select(
-        F.col("row_no").alias("previous_row_no"), *[F.col(c).alias(f"_p_{c}") for c in LEDGER_CONTENT]
-    )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in LEDGER_CONTENT])
-    return (
-        with_prev.join(prev, "previous_row_no")
-        .where(same)
-        .select("row_no", "previous_row_no", "company_code", "main_date", "net_amount")
+    rows = with_previous_row(ledger_rows, "row_no", LEDGER_CONTENT)
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"previous_{c}")) for c in LEDGER_CONTENT])
+    return rows.where(F.col("previous_row_no").isNotNull() & same).select(
+        "row_no", "previous_row_no", "company_code", "main_date", "net_amount"
     )
 
 

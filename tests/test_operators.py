@@ -134,3 +134,13 @@ def test_jalali_key_to_date_inverts_the_key(spark):
     df = spark.range(0, 30000, 7).select(F.date_add(F.lit("1995-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
     back = df.select("d", jalali.jalali_key_to_date(jalali.jalali_date_key("d")).alias("b"))
     assert back.where("d <> b").count() == 0
+
+
+def test_with_previous_row_across_blocks(spark):
+    from sparkrecon.operators.ordering import with_previous_row
+
+    keys = [1, 2, 5, 9, 10, 11, 40, 41]
+    df = spark.createDataFrame([(k, f"v{k}" if k % 3 else None) for k in keys], "row_no long, v string")
+    got = {r.row_no: (r.previous_row_no, r.previous_v) for r in with_previous_row(df, "row_no", ["v"], block_size=4).collect()}
+    want = {k: ((keys[i - 1], (f"v{keys[i - 1]}" if keys[i - 1] % 3 else None)) if i else (None, None)) for i, k in enumerate(keys)}
+    assert got == want

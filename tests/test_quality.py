@@ -69,12 +69,3 @@ def test_exact_median_with_one_hot_group(spark):
     got = {r.k: r.median for r in exact_lower_median(df, "k", "v", accuracy=1000).collect()}
     hot = sorted(v for k, v in rows if k == 1)
     assert got == {1: hot[(len(hot) + 1) // 2 - 1], 2: 3.0}
-
-
-def test_previous_key_across_blocks(spark):
-    from sparkrecon.operators.ordering import previous_key
-
-    keys = [1, 2, 5, 9, 10, 11, 40, 41]
-    df = spark.createDataFrame([(k,) for k in keys], "row_no long")
-    got = {r.row_no: r.previous_row_no for r in previous_key(df, "row_no", block_size=4).collect()}
-    assert got == {k: (keys[i - 1] if i else None) for i, k in enumerate(keys)}
