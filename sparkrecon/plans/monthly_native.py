@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jalali import year_month
+from ..functions.jalali import as_date, to_jalali_key, year_month
 from ..functions.numbers import WIDE_MONEY, round_half_away, signed_by_type, truncate_amount
 from ..functions.text import native_amount
 from ..operators.relational import align_sources, direction, flag_anomalies
@@ -180,9 +180,10 @@ def monthly_native_comparison(
     )
 
 
-def stamp_run_date(df: DataFrame, run_date: int) -> DataFrame:
-    """Add the run's Jalali day to every row."""
-    return df.withColumn("run_date", F.lit(run_date).cast("int"))
+def stamp_run_date(df: DataFrame, run_date) -> DataFrame:
+    """Add the run's Jalali day (a ``YYYYMMDD`` key, or the run's Gregorian date) to every row."""
+    key = to_jalali_key(as_date(run_date)) if not isinstance(run_date, int) else run_date
+    return df.withColumn("run_date", F.lit(key).cast("int"))
 
 
 def monthly_native_anomalies(comparison: DataFrame, run_date: int, threshold=100) -> DataFrame:

@@ -61,3 +61,8 @@ def test_golden_monthly_case(spark):
 def test_source_share_matches_sql(spark, scale, request):
     root = request.getfixturevalue(scale)
     assert_same_rows(jobs.source_share_monthly(spark, root), mn.SOURCE_SHARE_MONTHLY_SQL, root)
+
+
+def test_stamp_run_date_from_a_date(spark):
+    df = mn.stamp_run_date(spark.range(1), dt.date(2025, 3, 21))
+    assert df.first().run_date == 14040101

@@ -87,9 +87,12 @@ def test_ledger_quarantine(spark):
 
 def test_append_once_guard(spark, tmp_path: Path):
     target = str(tmp_path / "t")
-    spark.createDataFrame([(1, 10)], "v int, run_date int").write.partitionBy("run_date").parquet(target)
+    first = spark.createDataFrame([(1, 10)], "v int, run_date int")
+    assert append_once(first, target) == 1
+    assert append_once(first, target) == 0
     new = spark.createDataFrame([(2, 10), (3, 11)], "v int, run_date int")
-    assert [r.v for r in append_once(new, target).collect()] == [3]
+    assert append_once(new, target) == 1
+    assert sorted((r.v, r.run_date) for r in spark.read.parquet(target).collect()) == [(1, 10), (3, 11)]
 
 
 def test_ledger_text_file_to_typed_rows(spark, tmp_path: Path):
