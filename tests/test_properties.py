@@ -6,6 +6,7 @@ import contextlib
 import io
 from decimal import Decimal as D
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,3 +55,12 @@ def test_flagship_plan_shape(spark, small_root):
     assert "GreaterThanOrEqual(date_key,14040000)" in formatted
     assert "EqualTo(sale_type,2)" in formatted
     assert "PythonUDF" not in formatted and "ArrowEvalPython" not in formatted and "BatchEvalPython" not in formatted
+
+
+@pytest.mark.parametrize("name", ["reconcile_company_totals", "reconcile_monthly_usd", "usd_sales_total", "line_usd_values"])
+def test_dimension_and_rate_joins_are_broadcast(spark, small_root, name):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(jobs, name)(spark, small_root).explain("simple")
+    plan = out.getvalue()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
