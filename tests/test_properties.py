@@ -64,3 +64,22 @@ def test_dimension_and_rate_joins_are_broadcast(spark, small_root, name):
         getattr(jobs, name)(spark, small_root).explain("simple")
     plan = out.getvalue()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    data=st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=60),
+    hot=st.integers(0, 400),
+)
+def test_exact_median_equals_brute_force(spark, data, hot):
+    from sparkrecon.operators.quantiles import exact_lower_median
+
+    rows = data + [(9, v % 37) for v in range(hot)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = {r.k: r.median for r in exact_lower_median(df, "k", "v", accuracy=50).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        vals = sorted(v for kk, v in rows if kk == k and v is not None)
+        if vals:
+            want[k] = vals[(len(vals) + 1) // 2 - 1]
+    assert got == want
