@@ -24,7 +24,7 @@ from .plans import monthly_native as mn
 from .session import work_folder
 from .sources.files import read_csv_table, write_csv
 from .sources.store import HistoryStore
-from .sources.tables import read_table
+from .sources.tables import read_table, table_path
 
 
 def resolve_as_of(spark: SparkSession, root: str, as_of=None) -> dt.date:
@@ -204,14 +204,11 @@ def rate_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_store(spark: SparkSession, root: str, store: str | None = None):
-    """The history store at ``store``; by default a new one under the checkpoint folder,
-    seeded with the folder's ``anomaly_history`` table."""
-
+    """The history store at ``store``; by default a new one under the checkpoint folder
+    that reads the folder's ``anomaly_history`` table as its earlier runs (never copied)."""
     if store is not None:
         return HistoryStore(spark, store)
-    hs = HistoryStore(spark, work_folder(spark, "history-store"))
-    hs.seed(read_table(spark, root, "anomaly_history"))
-    return hs
+    return HistoryStore(spark, work_folder(spark, "history-store"), base=table_path(root, "anomaly_history"))
 
 
 def current_anomalies(spark: SparkSession, root: str, as_of=None, start: int = 140400) -> DataFrame:
