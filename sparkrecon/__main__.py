@@ -3,6 +3,10 @@
     python -m sparkrecon reconcile_monthly_native /data/export-sales --as-of 2026-09-22
     python -m sparkrecon company_check_all_differences /data/export-sales --out /data/reports/company --format csv
     python -m sparkrecon --list
+
+On a cluster, spark-submit a small driver script that calls
+``sparkrecon.__main__.main([job, folder, "--cluster", ...])``; ``--cluster``
+uses the session spark-submit configured instead of a local one.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from . import jobs
 from .session import local_session
 from .streaming import jobs as stream_jobs
@@ -35,7 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", help="run day as YYYY-MM-DD, for jobs that take one")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster session exists")
+    parser.add_argument("--cores", type=int, default=8, help="local cores for a local run")
+    parser.add_argument(
+        "--cluster", action="store_true", help="use the session configured by spark-submit instead of a local one"
+    )
     args = parser.parse_args(argv)
 
     table = available()
@@ -48,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("unknown job or missing folder; see --list")
     fn = table[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
-    spark = local_session(cores=args.cores)
+    spark = SparkSession.builder.appName(f"sparkrecon-{args.job}").getOrCreate() if args.cluster else local_session(cores=args.cores)
     result = fn(spark, args.root, **kwargs)
     if args.out:
         writer = result.write.mode("overwrite")
