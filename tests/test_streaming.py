@@ -105,3 +105,14 @@ def test_monthly_native_stream_resumes_and_equals_batch(spark, tmp_path: Path):
         .collect()
     )
     assert resumed == batch and len(batch) == 2
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, small_root, tmp_path: Path):
+    from sparkrecon.streaming import jobs as stream_jobs
+
+    root = tmp_path / "tables"
+    for name in ("job_runs",):
+        spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(str(root / f"{name}.parquet"))
+    got = stream_jobs.job_freshness_stream(spark, str(root), state=str(tmp_path / "state"))
+    want = stream_jobs.job_freshness_stream(spark, small_root, state=str(tmp_path / "state2"))
+    assert sorted(got.collect()) == sorted(want.collect())
