@@ -10,7 +10,9 @@ buffer, which fails when one group holds a large share of the rows. Instead:
    the group) are ranked exactly.
 
 A group whose bracket misses the rank (the sketch guarantees it does not) is
-ranked over all its values, so the result is exact in every case.
+ranked over all its values, so the result is exact in every case. The
+per-group tables (one row per group) are joined to the values by a
+size-checked broadcast, so the values are never shuffled for those joins.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .relational import bounded_broadcast
+
 
 def exact_lower_median(df: DataFrame, key: str, value: str, accuracy: int = 100_000) -> DataFrame:
     """Per ``key``: the lower median of the non-NULL ``value``s (rank ``(n + 1) div 2``), repeats counted."""
@@ -32,6 +36,7 @@ def exact_lower_median(df: DataFrame, key: str, value: str, accuracy: int = 100_
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
     )
+    stats = bounded_broadcast(stats)
     counts = (
         vals.join(stats, key)
         .groupBy(key)
@@ -48,6 +53,7 @@ def exact_lower_median(df: DataFrame, key: str, value: str, accuracy: int = 100_
         F.when(ok, F.col("_hi")).alias("_hi"),
         F.when(ok, F.col("_below")).otherwise(0).alias("_offset"),
     )
+    bounds = bounded_broadcast(bounds)
     inside = (F.col("_lo").isNull() | (F.col(value) >= F.col("_lo"))) & (
         F.col("_hi").isNull() | (F.col(value) <= F.col("_hi"))
     )

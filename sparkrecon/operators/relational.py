@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def union_sources(frames: list[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping duplicates and padding absent columns with NULL."""
@@ -135,3 +137,17 @@ def latest_snapshots(runs: DataFrame, run_col: str = "run_date", n: int = 2) ->
 def first_rows(df: DataFrame, order_by: list[str | Column], n: int = 10) -> DataFrame:
     """The first ``n`` rows in the given order (a top-k, not a sample)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """A derived table ready to join: broadcast when it has at most ``max_rows`` rows.
+
+    Catalyst sizes an aggregate from its input, so a per-company table built
+    from terabytes of lines looks large and would be joined by shuffling the
+    lines. The table is materialised once in the shared checkpoint folder
+    (cutting its lineage), its rows are counted, and only a table within the
+    bound is broadcast; a larger one is returned for a shuffle join.
+    """
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return F.broadcast(saved) if saved.count() <= max_rows else saved

@@ -19,6 +19,7 @@ from ..functions.numbers import WIDE_MONEY, signed_by_type
 from ..functions.text import currency_code, native_amount, normalise_name
 from ..operators.ordering import with_previous_row
 from ..operators.quantiles import exact_lower_median
+from ..operators.relational import bounded_broadcast
 from ..sources.invoices import from_period, tag_lines
 from ..sources.ledger import export_ledger, parse_ledger
 from ..sources.sheet import conform_sheet, export_sheet
@@ -267,8 +268,10 @@ def late_line_restatements(main: DataFrame, cutoff) -> DataFrame:
 
 def outlier_lines(main: DataFrame, factor: int = 20) -> DataFrame:
     """Lines whose net amount exceeds ``factor`` times their company's exact median line."""
-    med = exact_lower_median(main, "company_code", "net_amount").select(
-        "company_code", F.col("median").cast("decimal(24,4)").alias("company_median")
+    med = bounded_broadcast(
+        exact_lower_median(main, "company_code", "net_amount").select(
+            "company_code", F.col("median").cast("decimal(24,4)").alias("company_median")
+        )
     )
     return (
         main.where(F.col("net_amount").isNotNull())
