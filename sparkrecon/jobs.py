@@ -204,11 +204,11 @@ def rate_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def open_store(spark: SparkSession, root: str, store: str | None = None):
-    """The history store at ``store``; by default a new one under the checkpoint folder
-    that reads the folder's ``anomaly_history`` table as its earlier runs (never copied)."""
-    if store is not None:
-        return HistoryStore(spark, store)
-    return HistoryStore(spark, work_folder(spark, "history-store"), base=table_path(root, "anomaly_history"))
+    """The history store: its own run folders at ``store`` (by default a new folder under the
+    checkpoint folder) on top of the folder's ``anomaly_history`` table, read as the runs
+    stored before it and never copied or written."""
+    folder = store or work_folder(spark, "history-store")
+    return HistoryStore(spark, folder, base=table_path(root, "anomaly_history"))
 
 
 def current_anomalies(spark: SparkSession, root: str, as_of=None, start: int = 140400) -> DataFrame:
