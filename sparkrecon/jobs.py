@@ -6,8 +6,9 @@ Jobs that keep state (history, snapshots, stream progress) write it under the
 session's shared checkpoint folder unless a ``store`` folder is given.
 
 Run day: jobs that stamp or compare a run day take ``as_of`` (a date). When it
-is omitted the job runs for the latest business day present in the main
-invoice extract, so a rerun over the same data gives the same result.
+is omitted the session setting ``spark.sparkrecon.asOf`` is used, and without
+that the latest business day present in the main invoice extract, so a rerun
+over the same data gives the same result.
 """
 
 from __future__ import annotations
@@ -27,10 +28,17 @@ from .sources.store import HistoryStore
 from .sources.tables import read_table, table_path
 
 
+AS_OF_SETTING = "spark.sparkrecon.asOf"
+
+
 def resolve_as_of(spark: SparkSession, root: str, as_of=None) -> dt.date:
-    """The run day: the given date, else the latest business day of the main extract."""
+    """The run day: the given date, else the session setting ``spark.sparkrecon.asOf``
+    (YYYY-MM-DD), else the latest business day of the main extract."""
     if as_of is not None:
         return as_of_date(as_of)
+    configured = spark.conf.get(AS_OF_SETTING, None)
+    if configured:
+        return as_of_date(configured)
     latest = read_table(spark, root, "invoice_lines").agg(F.max("date_key")).first()[0]
     if latest is None:
         raise ValueError("no business day in the main invoice extract; pass as_of")

@@ -66,3 +66,13 @@ def test_source_share_matches_sql(spark, scale, request):
 def test_stamp_run_date_from_a_date(spark):
     df = mn.stamp_run_date(spark.range(1), dt.date(2025, 3, 21))
     assert df.first().run_date == 14040101
+
+
+def test_run_day_from_the_session_setting(spark, small_root):
+    spark.conf.set(jobs.AS_OF_SETTING, "2025-05-21")
+    try:
+        assert jobs.resolve_as_of(spark, small_root) == dt.date(2025, 5, 21)
+        assert jobs.resolve_as_of(spark, small_root, as_of="2025-03-21") == dt.date(2025, 3, 21)
+    finally:
+        spark.conf.unset(jobs.AS_OF_SETTING)
+    assert jobs.resolve_as_of(spark, small_root) == dt.date(2026, 9, 21)
