@@ -27,6 +27,25 @@ def _coded(df: DataFrame, trim: bool) -> DataFrame:
     return df.withColumn("currency_code", currency_code("currency_desc", trim=trim))
 
 
+def _label_sums(df: DataFrame, keys: list[str], extra: list | None = None) -> DataFrame:
+    """Real amounts summed per ``keys`` and raw label before any per-label work.
+
+    A rate is fixed per (month, currency), and the arithmetic is exact, so
+    converting each label's sum equals converting each line. Trimming and
+    coding labels and joining rates then run on one row per label instead of
+    one per line; the line scan only feeds a partial aggregation.
+    """
+    return df.groupBy(*keys, "currency_desc", *(extra or [])).agg(
+        F.sum("real_amount").alias("real_amount"), F.count(F.lit(1)).alias("_lines")
+    )
+
+
+def _sum_value(amount: str = "real_amount", rate: str = "usd_rate"):
+    """Exact product of a summed amount and a rate: ``decimal(22,4) x decimal(15,10)`` keeps all
+    14 decimals in ``decimal(38,14)``; a sum or rate beyond those bounds fails loudly."""
+    return F.col(amount).cast("decimal(22,4)") * F.col(rate).cast("decimal(15,10)")
+
+
 def usd_comparison(
     invoice_lines: DataFrame,
     ledger_rows: DataFrame,
@@ -41,14 +60,17 @@ def usd_comparison(
     """
     rates = checked_rates(usd_rates)
     keep = F.col("company_code").isNotNull()
+    main_lines = from_period(invoice_lines, start).where(keep & F.col("real_amount").isNotNull())
     main = _coded(
-        from_period(invoice_lines, start).where(keep & F.col("real_amount").isNotNull()), trim=True
-    ).withColumn("year_month", year_month("date_key"))
-    ledger = _coded(export_ledger(parse_ledger(ledger_rows)).where(keep & (F.col("year_month") >= start)), False)
-    sheet = _coded(export_sheet(conform_sheet(sheet_rows)).where(keep & (F.col("year_month") >= start)), False)
+        _label_sums(main_lines.withColumn("year_month", year_month("date_key")), KEYS, ["invoice_type"]), trim=True
+    )
+    ledger_rows_kept = export_ledger(parse_ledger(ledger_rows)).where(keep & (F.col("year_month") >= start))
+    sheet_rows_kept = export_sheet(conform_sheet(sheet_rows)).where(keep & (F.col("year_month") >= start))
+    ledger = _coded(_label_sums(ledger_rows_kept, KEYS), False)
+    sheet = _coded(_label_sums(sheet_rows_kept, KEYS), False)
 
     def total(df: DataFrame, signed: bool) -> DataFrame:
-        value = F.coalesce(usd_value("real_amount"), F.lit(0))
+        value = F.coalesce(_sum_value(), F.lit(0))
         if signed:
             value = signed_by_type(value, "invoice_type")
         return attach_rates(df, rates, "left").groupBy(*KEYS).agg(F.sum(value).cast(EXACT).alias("amount"))
@@ -89,21 +111,25 @@ def usd_all_differences(comparison: DataFrame) -> DataFrame:
     return round_usd(comparison).withColumn("direction", direction("difference"))
 
 
-def _matched_sales(invoice_lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
-    """Export lines (sale type 2) with a rate for their month and untrimmed label; others drop."""
-    lines = _coded(invoice_lines.where(F.col("sale_type") == 2), trim=False).withColumn(
-        "year_month", year_month("date_key")
-    )
-    return attach_rates(lines, checked_rates(usd_rates), "inner")
+def _matched_sales(invoice_lines: DataFrame, usd_rates: DataFrame, after: int | None = None) -> DataFrame:
+    """Export label sums (sale type 2) per month with a rate for their month and untrimmed label.
+
+    Labels without a code and months without a rate drop. With ``after``, sums
+    are split by whether the day is strictly later.
+    """
+    lines = invoice_lines.where(F.col("sale_type") == 2).withColumn("year_month", year_month("date_key"))
+    extra = [] if after is None else [(F.col("date_key") > after).alias("_after")]
+    sums = _coded(_label_sums(lines, ["year_month"], extra), trim=False)
+    return attach_rates(sums, checked_rates(usd_rates), "inner")
 
 
 def usd_sales_total(invoice_lines: DataFrame, usd_rates: DataFrame, after: int = 14040101) -> DataFrame:
     """Export sales in USD over all time and strictly after a day; one row."""
-    value = usd_value("real_amount")
-    sales = _matched_sales(invoice_lines, usd_rates)
+    value = _sum_value()
+    sales = _matched_sales(invoice_lines, usd_rates, after)
     return sales.agg(
         F.round(F.coalesce(F.sum(value), F.lit(0)), 4).cast("decimal(38,4)").alias("total_usd"),
-        F.round(F.coalesce(F.sum(F.when(F.col("date_key") > after, value)), F.lit(0)), 4)
+        F.round(F.coalesce(F.sum(F.when(F.col("_after"), value)), F.lit(0)), 4)
         .cast("decimal(38,4)")
         .alias("total_usd_after"),
     )
@@ -113,8 +139,8 @@ def usd_sales_by_month(invoice_lines: DataFrame, usd_rates: DataFrame) -> DataFr
     """The monthly breakdown of :func:`usd_sales_total`."""
     sales = _matched_sales(invoice_lines, usd_rates)
     return sales.groupBy("year_month").agg(
-        F.round(F.coalesce(F.sum(usd_value("real_amount")), F.lit(0)), 4).cast("decimal(38,4)").alias("total_usd"),
-        F.count(F.lit(1)).alias("lines"),
+        F.round(F.coalesce(F.sum(_sum_value()), F.lit(0)), 4).cast("decimal(38,4)").alias("total_usd"),
+        F.sum("_lines").cast("long").alias("lines"),
     )
 
 
@@ -131,16 +157,14 @@ def line_usd_values(invoice_lines: DataFrame, usd_rates: DataFrame) -> DataFrame
 
 
 def monthly_usd_sales(invoice_lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
-    """Main export net sales in USD per company and month (exact), rated lines only."""
-    lines = _coded(
-        invoice_lines.where(
-            (F.col("sale_type") == 2) & F.col("company_code").isNotNull() & F.col("date_key").isNotNull()
-        ),
-        trim=True,
+    """Main export net sales in USD per company and month (exact), rated labels only."""
+    lines = invoice_lines.where(
+        (F.col("sale_type") == 2) & F.col("company_code").isNotNull() & F.col("date_key").isNotNull()
     ).withColumn("year_month", year_month("date_key"))
-    rated = attach_rates(lines, checked_rates(usd_rates), "inner")
+    sums = _coded(_label_sums(lines, KEYS, ["invoice_type"]), trim=True)
+    rated = attach_rates(sums, checked_rates(usd_rates), "inner")
     return rated.groupBy(*KEYS).agg(
-        F.sum(signed_by_type(usd_value("real_amount"), "invoice_type")).cast(EXACT).alias("usd_exact")
+        F.sum(signed_by_type(_sum_value(), "invoice_type")).cast(EXACT).alias("usd_exact")
     )
 
 
