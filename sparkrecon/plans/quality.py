@@ -192,16 +192,23 @@ def invoice_type_pivot(main: DataFrame, start: int = 140400) -> DataFrame:
 
 
 def export_sales_by_currency_month(main: DataFrame) -> DataFrame:
-    """Main export sales, returns and net per month in each currency's own units."""
+    """Main export sales, returns and net per month in each currency's own units.
+
+    Lines are summed per raw label first; labels are trimmed and coded on that
+    small table, so no per-line text work is done.
+    """
     kept = main.where((F.col("sale_type") == 2) & F.col("date_key").isNotNull())
     t, real = F.col("invoice_type"), F.coalesce(F.col("real_amount"), F.lit(0))
-    totals = kept.groupBy(
-        year_month("date_key").alias("year_month"), currency_code("currency_desc", trim=True).alias("currency_code")
-    ).agg(
-        F.sum(F.when(t == 2, real).otherwise(0)).cast(WIDE_MONEY).alias("sales"),
-        F.sum(F.when(t == 3, real).otherwise(0)).cast(WIDE_MONEY).alias("returns"),
+    by_label = kept.groupBy(year_month("date_key").alias("year_month"), "currency_desc").agg(
+        F.sum(F.when(t == 2, real).otherwise(0)).alias("sales"),
+        F.sum(F.when(t == 3, real).otherwise(0)).alias("returns"),
         F.count(F.lit(1)).alias("lines"),
     )
+    totals = by_label.groupBy("year_month", currency_code("currency_desc", trim=True).alias("currency_code")).agg(
+        F.sum("sales").cast(WIDE_MONEY).alias("sales"),
+        F.sum("returns").cast(WIDE_MONEY).alias("returns"),
+        F.sum("lines").cast("long").alias("lines"),
+    )
     return totals.select(
         "year_month", "currency_code", "sales", "returns",
         (F.col("sales") - F.col("returns")).cast(WIDE_MONEY).alias("net"), "lines",
@@ -214,10 +221,12 @@ def company_currency_mix(main: DataFrame) -> DataFrame:
         (F.col("sale_type") == 2) & (F.col("invoice_type") == 2)
         & F.col("company_code").isNotNull() & F.col("date_key").isNotNull()
     )
-    counts = kept.groupBy(
-        "company_code", jalali_year("date_key").alias("year"),
-        currency_code("currency_desc", trim=True).alias("currency_code"),
-    ).agg(F.count(F.lit(1)).alias("lines"))
+    by_label = kept.groupBy("company_code", jalali_year("date_key").alias("year"), "currency_desc").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    counts = by_label.groupBy(
+        "company_code", "year", currency_code("currency_desc", trim=True).alias("currency_code")
+    ).agg(F.sum("lines").cast("long").alias("lines"))
     totals = counts.groupBy("company_code", "year").agg(F.sum("lines").alias("_all"))
     return counts.join(totals, ["company_code", "year"]).select(
         "company_code", "year", "currency_code", "lines",

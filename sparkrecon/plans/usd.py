@@ -238,18 +238,19 @@ def rate_gaps(
     invoice_lines: DataFrame, ledger_rows: DataFrame, sheet_rows: DataFrame, usd_rates: DataFrame
 ) -> DataFrame:
     """(month, currency) pairs used by export lines but absent from the rate table."""
-    main = _coded(invoice_lines.where(F.col("date_key").isNotNull()), trim=True).select(
-        year_month("date_key").alias("year_month"), "currency_code", "real_amount"
+    main = _label_sums(
+        invoice_lines.where(F.col("date_key").isNotNull()).withColumn("year_month", year_month("date_key")), ["year_month"]
     )
-    ledger = _coded(export_ledger(parse_ledger(ledger_rows)).where(F.col("date_key").isNotNull()), False)
-    sheet = _coded(export_sheet(conform_sheet(sheet_rows)).where(F.col("date_key").isNotNull()), False)
+    ledger = _label_sums(export_ledger(parse_ledger(ledger_rows)).where(F.col("date_key").isNotNull()), ["year_month"])
+    sheet = _label_sums(export_sheet(conform_sheet(sheet_rows)).where(F.col("date_key").isNotNull()), ["year_month"])
     used = (
-        main.unionByName(ledger.select("year_month", "currency_code", "real_amount"))
-        .unionByName(sheet.select("year_month", "currency_code", "real_amount"))
+        _coded(main, trim=True)
+        .unionByName(_coded(ledger, trim=False))
+        .unionByName(_coded(sheet, trim=False))
         .where(F.col("currency_code").isNotNull())
         .groupBy("year_month", "currency_code")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("_lines").cast("long").alias("lines"),
             F.coalesce(F.sum("real_amount"), F.lit(0)).cast(WIDE_MONEY).alias("real_total"),
         )
     )
