@@ -14,7 +14,7 @@ from ..functions.jalali import previous_month, year_month
 from ..functions.numbers import WIDE_MONEY, WIDE_USD, signed_by_type
 from ..functions.text import currency_code
 from ..operators.rates import attach_rates, checked_rates, usd_value
-from ..operators.relational import align_sources, direction, flag_anomalies
+from ..operators.relational import align_sources, bounded_broadcast, direction, flag_anomalies
 from ..sources.invoices import from_period
 from ..sources.ledger import export_ledger, parse_ledger
 from ..sources.sheet import conform_sheet, export_sheet
@@ -145,8 +145,14 @@ def usd_sales_by_month(invoice_lines: DataFrame, usd_rates: DataFrame) -> DataFr
 
 
 def line_usd_values(invoice_lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
-    """Every main line with its code, monthly rate and USD value (NULL without a rate)."""
-    lines = _coded(invoice_lines, trim=True).withColumn("year_month", year_month("date_key"))
+    """Every main line with its code, monthly rate and USD value (NULL without a rate).
+
+    Each distinct raw label is trimmed and coded once; the small label table is
+    attached to the lines by a size-checked broadcast join, so no text work
+    runs per line.
+    """
+    labels = bounded_broadcast(_coded(invoice_lines.select("currency_desc").distinct(), trim=True))
+    lines = invoice_lines.join(labels, "currency_desc", "left").withColumn("year_month", year_month("date_key"))
     return attach_rates(lines, checked_rates(usd_rates), "left").select(
         "line_id",
         "year_month",
