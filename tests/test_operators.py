@@ -144,3 +144,27 @@ def test_with_previous_row_across_blocks(spark):
     got = {r.row_no: (r.previous_row_no, r.previous_v) for r in with_previous_row(df, "row_no", ["v"], block_size=4).collect()}
     want = {k: ((keys[i - 1], (f"v{keys[i - 1]}" if keys[i - 1] % 3 else None)) if i else (None, None)) for i, k in enumerate(keys)}
     assert got == want
+
+
+def test_bounded_broadcast_checks_the_row_count(spark):
+    import contextlib
+    import io
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain("simple")
+        return out.getvalue()
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(rel.bounded_broadcast(small, max_rows=10), "k")
+        beyond = big.join(rel.bounded_broadcast(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" in plan(within)
+        assert "BroadcastHashJoin" not in plan(beyond)
+        assert within.count() == beyond.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
