@@ -83,3 +83,29 @@ def test_exact_median_equals_brute_force(spark, data, hot):
         if vals:
             want[k] = vals[(len(vals) + 1) // 2 - 1]
     assert got == want
+
+
+def _reference_amount(text):
+    """The amount rule read directly: trim, read Eastern digits, drop commas, match, round half away."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if text is None:
+        return None
+    t = text.strip()
+    t = "".join(str(ord(c) - 0x06F0) if "۰" <= c <= "۹" else str(ord(c) - 0x0660) if "٠" <= c <= "٩" else c for c in t)
+    t = t.replace(",", "")
+    if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t):
+        return None
+    value = Decimal(t).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    return value if abs(value) < Decimal(10) ** 20 else None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789۰۱۲۳۴۵۶۷۸۹٠١٢٣٤٥٦٧٨٩,.- \t a", max_size=14)), min_size=1, max_size=40))
+def test_parse_amount_matches_the_rule(spark, texts):
+    from sparkrecon.functions.numbers import parse_amount
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_amount("t").alias("v")).collect()}
+    assert got == {i: _reference_amount(t) for i, t in enumerate(texts)}
