@@ -109,3 +109,21 @@ def test_parse_amount_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r.i: r.v for r in df.select("i", parse_amount("t").alias("v")).collect()}
     assert got == {i: _reference_amount(t) for i, t in enumerate(texts)}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="0123456789./ \t 　x", max_size=12)), min_size=1, max_size=40))
+def test_date_key_and_trim_match_the_rule(spark, texts):
+    import re
+
+    from sparkrecon.functions.numbers import parse_date_key
+    from sparkrecon.functions.text import strip_text
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.k, r.s) for r in df.select("i", parse_date_key("t").alias("k"), strip_text("t").alias("s")).collect()}
+
+    def key(t):
+        m = None if t is None else re.fullmatch(r"([0-9]{8})(\.0)?", t.strip())
+        return int(m.group(1)) if m else None
+
+    assert got == {i: (key(t), None if t is None else t.strip()) for i, t in enumerate(texts)}
