@@ -45,10 +45,19 @@ def main_lines(invoice_lines: DataFrame, start: int) -> DataFrame:
 
 
 def main_partials(lines: DataFrame) -> DataFrame:
-    """Native amount summed per company, month, raw label and invoice type."""
-    return lines.groupBy(
+    """Native amount summed per company, month, raw label and invoice type.
+
+    The label is a grouping key, so whether a group is in rials is decided once
+    per group: net and real amounts are summed and the native one is picked
+    afterwards, with no per-line text test.
+    """
+    sums = lines.groupBy(
         "company_code", year_month("date_key").alias("year_month"), "currency_desc", "invoice_type"
-    ).agg(F.sum(native_amount("currency_desc", "net_amount", "real_amount")).alias("amount"))
+    ).agg(F.sum("net_amount").alias("_net"), F.sum("real_amount").alias("_real"))
+    return sums.select(
+        "company_code", "year_month", "currency_desc", "invoice_type",
+        native_amount("currency_desc", "_net", "_real").alias("amount"),
+    )
 
 
 def main_monthly(partials: DataFrame) -> DataFrame:
