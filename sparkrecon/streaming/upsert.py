@@ -34,14 +34,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, target: str, progress: st
     measured size) finds the keys already stored, and the batch is anti-joined
     with that small result. The target is scanned for its two key columns and
     never shuffled. Each batch records its greatest ``loaded_at`` once under
-    ``progress/epoch=<n>``; the applied watermark is the greatest of them.
+    ``progress/epoch=<n>``; the applied watermark is the greatest of them. The
+    batch is kept cached while it is read three times; a lost executor
+    recomputes its part from the batch's files.
     """
-    new = batch.select(*INVOICE_COLUMNS).dropDuplicates(KEY)
-    if _has_rows(spark, target):
-        stored = spark.read.parquet(target).select(*KEY).join(new.select(*KEY), KEY, "left_semi")
-        new = new.join(stored, KEY, "left_anti")
-    new.write.mode("append").partitionBy("source").parquet(target)
-    batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("ignore").parquet(f"{progress}/epoch={epoch}")
+    batch = batch.persist()
+    try:
+        new = batch.select(*INVOICE_COLUMNS).dropDuplicates(KEY)
+        if _has_rows(spark, target):
+            stored = spark.read.parquet(target).select(*KEY).join(new.select(*KEY), KEY, "left_semi")
+            new = new.join(stored, KEY, "left_anti")
+        new.write.mode("append").partitionBy("source").parquet(target)
+        batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("ignore").parquet(f"{progress}/epoch={epoch}")
+    finally:
+        batch.unpersist()
 
 
 def applied_watermark(spark: SparkSession, progress: str):
