@@ -46,8 +46,7 @@ def test_personal_data_rules_match_a_plain_reading(spark):
 def test_trees_add_numbers_that_the_rules_lose(spark):
     rng = random.Random(5)
     phone = lambda: f"+1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
-    address = lambda: ".".join(str(rng.randrange(1, 256)) for _ in range(4))
-    texts = [f"some words then {phone()} and more words {address()} here {rng.randrange(10**9)}" for _ in range(800)]
+    texts = [f"some words then {phone()} and more words here {rng.randrange(10**9, 10**10)}" for _ in range(800)]
     texts.append("two of them " + phone() + " " + phone().replace("+", "") + " in a row")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     last = personal_data.find_personal_data(docs).filter("doc_id = 800").first()
