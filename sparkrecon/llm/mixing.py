@@ -57,7 +57,7 @@ def mix_sources(
 
 def source_weights(in_blocks: DataFrame, evenness: float, max_repeats: float, budget: int | None = None) -> DataFrame:
     """(source, tokens, weight, wanted): each source's share of the mix and its budget in tokens."""
-    sources = stored(in_blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).coalesce(1), "sources")
+    sources = stored(in_blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).repartition(1), "sources")
     found = sources.agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("n")).first()
     total = found.tokens or 1
     drawn = min(budget or total, int(max_repeats * total))

@@ -129,17 +129,20 @@ def _overlaps(span: Column, others: Column) -> Column:
 
 
 def _features(span: Column, text: Column) -> Column:
-    """Format and surroundings of a candidate as numbers."""
+    """Format and surroundings of a candidate as numbers.
+
+    Whether other digits stand near is left out: it tells why a rule failed, not what the candidate is.
+    """
     match = span["match"]
     before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)).cast("int"), F.least(span["start"], F.lit(CONTEXT)).cast("int"))
-    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(2))
+    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
     count = lambda pattern: F.regexp_count(match, F.lit(pattern))
     values = [
         *[span["kind"] == i for i in range(len(KINDS))],
         F.length(match), count("[0-9]"), count("[A-Za-z]"), count("[.]"), count("[ -]"), count("[(]"), count("[)]"), count("[:]"),
         match.startswith("+"), match.contains("@"), F.size(F.array_distinct(F.split(match, ""))),
         *[before.rlike(clue) for clue in CLUES.values()],
-        before.rlike("[0-9][ ().-]?$"), before.rlike(r"\w$"), after.rlike(r"^[ ().-]?[0-9]"), after.rlike(r"^\w"),
+        before.rlike(r"\w$"), after.rlike(r"^\w"),
     ]
     return F.array(*[v.cast("double") for v in values])
 
@@ -155,7 +158,7 @@ def train(texts: DataFrame, training_docs: int = TRAINING_DOCS) -> CandidateMode
         is_find.cast("double").alias("label"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("aside"),
     )
-    examples = stored(examples.coalesce(8), "personal-data-candidates")
+    examples = stored(examples.repartition(8), "personal-data-candidates")
     labels = examples.filter("NOT aside").groupBy("label").count().collect()
     if len(labels) < 2 or min(r["count"] for r in labels) < LEAST_EXAMPLES:
         return CandidateModel(None, [])
