@@ -4,16 +4,12 @@ from .jalali import day_offset, jalali_date_key, jalali_key_to_date, jalali_mont
 from .messages import html_table, json_payload
 from .numbers import (
     difference,
-    fill_missing,
-    first_present,
     parse_amount,
     parse_amount_lenient,
     parse_date_key,
     round_half_away,
     round_half_even,
-    scale_amount,
     to_millions,
-    to_usd,
     truncate_amount,
 )
 from .text import CURRENCY_ALIASES, currency_code, default_if_blank, native_amount, normalise_name, strip_text
@@ -24,8 +20,6 @@ __all__ = [
     "day_offset",
     "default_if_blank",
     "difference",
-    "fill_missing",
-    "first_present",
     "html_table",
     "jalali_date_key",
     "jalali_key_to_date",
@@ -38,10 +32,8 @@ __all__ = [
     "parse_date_key",
     "round_half_away",
     "round_half_even",
-    "scale_amount",
     "strip_text",
     "to_millions",
-    "to_usd",
     "truncate_amount",
     "year_month",
 ]

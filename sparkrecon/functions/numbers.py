@@ -44,8 +44,8 @@ def round_half_even(c: Column | str, scale: int = 0) -> Column:
 
 
 def truncate_amount(c: Column | str) -> Column:
-    """Integer cast toward zero: 2.9 gives 2 and -2.9 gives -2."""
-    return _col(c).cast("long")
+    """Whole part toward zero: 2.9 gives 2 and -2.9 gives -2. Decimals of any size keep all digits."""
+    return F.when(_col(c) < 0, F.ceil(_col(c))).otherwise(F.floor(_col(c)))
 
 
 def to_millions(c: Column | str) -> Column:
@@ -114,26 +114,6 @@ def parse_amount_lenient(text: Column | str) -> Column:
     return F.coalesce(F.bround(value, 0).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
 
 
-def scale_amount(c: Column | str, unit: int = MILLION) -> Column:
-    """Exact division by ``unit`` (millions by default)."""
-    return to_millions(c) if unit == MILLION else _col(c).cast("decimal(30,4)") / F.lit(unit)
-
-
-def fill_missing(c: Column | str, value) -> Column:
-    """A constant in place of NULL."""
-    return F.coalesce(_col(c), F.lit(value))
-
-
-def first_present(*cols: Column | str) -> Column:
-    """The first non-NULL column in priority order."""
-    return F.coalesce(*[_col(c) for c in cols])
-
-
 def difference(published: Column | str, recomputed: Column | str) -> Column:
     """Published minus recomputed (positive means over-reported)."""
     return _col(published) - _col(recomputed)
-
-
-def to_usd(amount: Column | str, rate: Column | str) -> Column:
-    """Amount times its monthly USD rate, exact; NULL if either is NULL."""
-    return _col(amount).cast("decimal(20,4)") * _col(rate).cast("decimal(17,10)")

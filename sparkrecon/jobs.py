@@ -139,7 +139,7 @@ def source_company_totals_export(spark: SparkSession, root: str, start: int = 14
 
     df = company.source_company_totals(*_t(spark, root, *_COMPANY_INPUTS[:4]), start=start)
     path = out or work_folder(spark, "source-company-totals")
-    write_csv(df.coalesce(1), path)
+    write_csv(df.repartition(1), path)
     return read_csv_table(spark, path, df.schema)
 
 
@@ -308,6 +308,21 @@ def store_anomalies_once(spark: SparkSession, root: str, as_of=None, store: str
     return daily.store_anomalies_once(hs, anomalies, run_date_of(day))
 
 
+COMPANY_HISTORY_SCHEMA = "run_date int, company_name string, company_code int, difference bigint"
+
+
+def company_check_history(spark: SparkSession, root: str, as_of=None, store: str | None = None) -> DataFrame:
+    """The over-reported companies of every run day, after storing the run day's unless it is stored.
+
+    The folder's ``company_history`` table holds the earlier runs and is only read.
+    """
+    day = resolve_as_of(spark, root, as_of)
+    folder = store or work_folder(spark, "company-history")
+    hs = HistoryStore(spark, folder, base=table_path(root, "company_history"), schema=COMPANY_HISTORY_SCHEMA)
+    daily.store_anomalies_once(hs, reconcile_company_totals(spark, root), run_date_of(day))
+    return hs.read()
+
+
 def write_daily_snapshot(spark: SparkSession, root: str, as_of=None, snapshots: str | None = None) -> DataFrame:
     """Write the run day's native anomalies as a dated CSV snapshot; return the rows written."""
     day = resolve_as_of(spark, root, as_of)

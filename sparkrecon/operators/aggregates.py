@@ -18,11 +18,6 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def sum_by(df: DataFrame, keys: list[str], measure: str, alias: str | None = None) -> DataFrame:
-    """One measure summed per key."""
-    return df.groupBy(*keys).agg(F.sum(measure).alias(alias or measure))
-
-
 def sum_measures(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
     """Several measures summed per key; a group without values gives 0, not NULL."""
     return df.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
@@ -37,24 +32,6 @@ def net_sales(
     return df.groupBy(*keys).agg(round_half_away(scaled, 0).cast("long").alias("net"))
 
 
-def net_sales_line_rounded(
-    df: DataFrame, keys: list[str], amount: str = "amount_net", type_col: str = "sale_state", unit: int = 1_000_000
-) -> DataFrame:
-    """As :func:`net_sales`, but each line is rounded to a whole unit of currency first."""
-    return net_sales(df.withColumn("_line", round_half_away(amount, 0)), keys, "_line", type_col, unit)
-
-
-def native_amount_totals(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The native amount (rial lines in rials, others in their currency) summed per key."""
-    return df.groupBy(*keys).agg(F.sum(native_amount("currency_desc", "net_amount", "real_amount")).alias("amount"))
-
-
-def weighted_sum(df: DataFrame, keys: list[str], amount: str, rate: str, alias: str = "weighted") -> DataFrame:
-    """Sum of each row's amount times its own rate (exact decimals)."""
-    product = F.col(amount).cast("decimal(20,4)") * F.col(rate).cast("decimal(17,10)")
-    return df.groupBy(*keys).agg(F.sum(product).alias(alias))
-
-
 def pivot_net(
     df: DataFrame, keys: list[str], type_col: str = "invoice_type", amount: str = "amount", plus: int = 2, minus: int = 3
 ) -> DataFrame:

@@ -59,8 +59,3 @@ def usd_value(amount: str, rate: str = "usd_rate"):
     instead of losing digits.
     """
     return F.col(amount).cast("decimal(20,4)") * F.col(rate).cast("decimal(17,10)")
-
-
-def match_rates(df: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rate lookup as an inner match: rows with an unknown currency or an unrated month drop."""
-    return attach_rates(df, rates, "inner")

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def union_sources(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates and padding absent columns with NULL."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def align_sources(
     frames: dict[str, DataFrame],
     keys: list[str],
@@ -42,12 +37,6 @@ def align_sources(
     return stacked.groupBy(*keys).agg(*[F.sum(n).cast(dtype).alias(n) for n in names])
 
 
-def row_total(*cols: str | Column) -> Column:
-    """Sum of the given measure columns, absent values as 0."""
-    parts = [F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0)) for c in cols]
-    return reduce(lambda a, b: a + b, parts)
-
-
 def flag_anomalies(df: DataFrame, diff: str = "difference", threshold=0) -> DataFrame:
     """Rows whose signed difference is strictly above the threshold (one-sided on purpose)."""
     return df.where(F.col(diff) > F.lit(threshold))
@@ -108,27 +97,6 @@ def enrich_company(df: DataFrame, company: DataFrame, key: str = "company_code",
     return df.join(dim, df[key] == dim["_dim_key"], "left").drop("_dim_key")
 
 
-def outer_join_coalesce(frames: dict[str, DataFrame], key: str, carry: str, measure: str) -> DataFrame:
-    """Full outer join of several frames on ``key`` alone, taking ``carry`` from the first frame that has it.
-
-    This is many-to-many when a frame holds several rows per key: amounts are
-    repeated for every partner row. It exists to reproduce that behaviour when
-    auditing old results; the checks use :func:`align_sources` instead.
-    """
-    out = None
-    carries = []
-    for name, df in frames.items():
-        part = df.select(key, F.col(carry).alias(f"{carry}_{name}"), F.col(measure).alias(name))
-        carries.append(F.col(f"{carry}_{name}"))
-        out = part if out is None else out.join(part, key, "full")
-    return out.withColumn(carry, F.coalesce(*carries)).select(key, carry, *frames)
-
-
-def compare_to_published(source: DataFrame, published: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join of recomputed and published totals; a key missing on either side is not compared."""
-    return source.join(published, keys, "inner")
-
-
 def latest_snapshots(runs: DataFrame, run_col: str = "run_date", n: int = 2) -> DataFrame:
     """The ``n`` newest distinct run days."""
     return runs.select(run_col).distinct().orderBy(F.desc(run_col)).limit(n)

@@ -16,7 +16,7 @@ from ..functions.jalali import jalali_date_key, jalali_key_to_date
 from ..functions.messages import html_row, json_payload
 from .monthly_native import HISTORY_COLUMNS
 
-DEFAULT_TO = "export-dashboard@example.org"
+DEFAULT_TO = "sales-alerts@example.org"
 
 
 def _header_html(columns: list[str]) -> str:

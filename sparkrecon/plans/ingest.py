@@ -17,7 +17,8 @@ from ..sources.sheet import SHEET_COLUMNS, conform_sheet
 def ingest_invoice_extract(spark: SparkSession, main: DataFrame, subsidiary: DataFrame, out: str, start: int = 140400) -> DataFrame:
     """Both invoice systems from ``start`` on, written as one table partitioned by ``year_month``."""
     lines = extract_invoices(main, subsidiary, start)
-    lines.sortWithinPartitions("year_month").write.mode("overwrite").partitionBy("year_month").parquet(out)
+    # Rebalancing gathers a month's lines in as few files as their size needs.
+    lines.hint("rebalance", "year_month").sortWithinPartitions("year_month").write.mode("overwrite").partitionBy("year_month").parquet(out)
     return spark.read.schema(lines.schema).parquet(out).select(*INVOICE_COLUMNS)
 
 

@@ -41,9 +41,17 @@ def _label_sums(df: DataFrame, keys: list[str], extra: list | None = None) -> Da
 
 
 def _sum_value(amount: str = "real_amount", rate: str = "usd_rate"):
-    """Exact product of a summed amount and a rate: ``decimal(22,4) x decimal(15,10)`` keeps all
-    14 decimals in ``decimal(38,14)``; a sum or rate beyond those bounds fails loudly."""
-    return F.col(amount).cast("decimal(22,4)") * F.col(rate).cast("decimal(15,10)")
+    """Exact product of a summed amount and a rate, with all 14 decimals.
+
+    One decimal product would leave room for sums below 10^18 only. Whole
+    millions and the rest are therefore multiplied on their own: a rate times a
+    million has 4 decimals. Sums may reach 10^24 and products 10^23.
+    """
+    rate = F.col(rate).cast("decimal(15,10)")
+    millions = F.call_function("div", F.col(amount), F.lit(1_000_000)).cast("decimal(20,0)")
+    rest = (F.col(amount) % F.lit(1_000_000)).cast("decimal(10,4)")
+    high = millions * (rate * F.lit(1_000_000)).cast("decimal(16,4)")
+    return (high.cast("decimal(37,14)") + (rest * rate).cast("decimal(37,14)")).cast(EXACT)
 
 
 def usd_comparison(

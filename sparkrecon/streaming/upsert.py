@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ..sources.invoices import INVOICE_COLUMNS
 from .streams import run_batches
@@ -26,35 +27,37 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _stored(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The target's rows; a folder that a stop left without finished files has none."""
+    return spark.read.schema(StructType([*schema.fields, StructField("load_day", DateType())])).parquet(target)
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, target: str, progress: str, epoch: int = 0) -> None:
     """Merge one batch of tagged lines into ``target`` by key and record the load watermark.
 
-    Only the batch's keys are looked up in the target: a semi join of the
-    target's key columns with the batch keys (the small side, broadcast by its
-    measured size) finds the keys already stored, and the batch is anti-joined
-    with that small result. The target is scanned for its two key columns and
-    never shuffled. Each batch records its greatest ``loaded_at`` once under
-    ``progress/epoch=<n>``; the applied watermark is the greatest of them. The
-    batch is kept cached while it is read three times; a lost executor
-    recomputes its part from the batch's files.
+    The target is partitioned by load day. Copies of a line share their load
+    time, so only the batch's days are searched for its keys: a semi join finds
+    the keys already stored and the batch is anti-joined with that small result.
+    Each batch records its greatest ``loaded_at`` under ``progress/epoch=<n>``,
+    anew if it is applied again; the applied watermark is the greatest of them.
     """
-    batch = batch.persist()
-    try:
-        new = batch.select(*INVOICE_COLUMNS).dropDuplicates(KEY)
-        if _has_rows(spark, target):
-            stored = spark.read.parquet(target).select(*KEY).join(new.select(*KEY), KEY, "left_semi")
-            new = new.join(stored, KEY, "left_anti")
-        new.write.mode("append").partitionBy("source").parquet(target)
-        batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("ignore").parquet(f"{progress}/epoch={epoch}")
-    finally:
-        batch.unpersist()
+    new = batch.select(*INVOICE_COLUMNS).dropDuplicates(KEY)
+    schema = new.schema
+    new = new.withColumn("load_day", F.to_date("loaded_at"))
+    if _has_rows(spark, target):
+        keys = [*KEY, "load_day"]
+        stored = _stored(spark, target, schema).select(*keys).join(new.select(*keys), keys, "left_semi")
+        new = new.join(stored, keys, "left_anti")
+    new.write.mode("append").partitionBy("load_day").parquet(target)
+    batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("overwrite").parquet(f"{progress}/epoch={epoch}")
 
 
 def applied_watermark(spark: SparkSession, progress: str):
     """The greatest ``loaded_at`` applied so far (NULL before the first batch)."""
     if not _has_rows(spark, progress):
         return None
-    return spark.read.parquet(progress).agg(F.max("max_loaded_at")).first()[0]
+    schema = "max_loaded_at timestamp_ntz, epoch int"
+    return spark.read.schema(schema).parquet(progress).agg(F.max("max_loaded_at")).first()[0]
 
 
 def upsert_invoice_stream(spark: SparkSession, lines_stream: DataFrame, target: str, state: str) -> DataFrame:
@@ -64,4 +67,4 @@ def upsert_invoice_stream(spark: SparkSession, lines_stream: DataFrame, target:
     schema = lines_stream.select(*INVOICE_COLUMNS).schema
     if not _has_rows(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target).select(*INVOICE_COLUMNS)
+    return _stored(spark, target, schema).select(*INVOICE_COLUMNS)

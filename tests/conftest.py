@@ -24,6 +24,7 @@ TABLES = (
     "currency_names",
     "job_runs",
     "anomaly_history",
+    "company_history",
 )
 
 

@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
 
 from sparkrecon import jobs
+from sparkrecon.functions.jalali import from_jalali_key
 from sparkrecon.plans import freshness, history
 
 CASES = [
@@ -97,3 +99,16 @@ def test_alert_replay_staleness_is_as_of_each_day(spark):
     # 14040110 is 2025-03-30 (one day after the first finish); 14040120 is 2025-04-09.
     assert "refreshed 1 days ago" in got[14040110]
     assert "refreshed 1 days ago" in got[14040120]
+
+
+def test_company_history_stores_a_day_once(spark, small_root, tmp_path):
+    base = spark.read.parquet(f"{small_root}/company_history.parquet")
+    flagged = jobs.reconcile_company_totals(spark, small_root).count()
+    store = str(tmp_path / "store")
+    for _ in range(2):
+        history = jobs.company_check_history(spark, small_root, as_of="2026-09-22", store=store)
+        assert history.count() == base.count() + flagged
+    assert history.columns == ["run_date", "company_name", "company_code", "difference"]
+    assert history.exceptAll(base).select("run_date").distinct().count() == (1 if flagged else 0)
+    stored_day = from_jalali_key(base.agg(F.max("run_date")).first()[0])
+    assert jobs.company_check_history(spark, small_root, as_of=stored_day).count() == base.count()

@@ -110,15 +110,6 @@ def test_relational(spark, lines):
     assert rel.latest_run_rows(runs).count() == 2
 
 
-def test_outer_join_coalesce_multiplies_rows(spark):
-    """Joining on company alone pairs every row with every partner row."""
-    a = spark.createDataFrame([(1, 140401, D(1000)), (1, 140402, D(500))], "company_code int, year_month int, amount decimal(24,4)")
-    b = spark.createDataFrame([(1, 140401, D(100)), (1, 140401, D(50))], "company_code int, year_month int, amount decimal(24,4)")
-    out = rel.outer_join_coalesce({"main": a, "sheet": b}, "company_code", "year_month", "amount")
-    assert out.count() == 4
-    assert out.agg(F.sum("main")).first()[0] == D(3000)
-
-
 def test_messages(spark):
     from sparkrecon.functions.messages import html_table, json_payload
 
@@ -168,3 +159,10 @@ def test_bounded_broadcast_checks_the_row_count(spark):
         assert within.count() == beyond.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_truncation_of_very_large_amounts(spark):
+    row = spark.sql("SELECT 12345678901234567890123.9 AS a, -12345678901234567890123.9 AS b").select(
+        numbers.truncate_amount("a").alias("a"), numbers.truncate_amount("b").alias("b")
+    ).first()
+    assert (int(row.a), int(row.b)) == (12345678901234567890123, -12345678901234567890123)

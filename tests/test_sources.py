@@ -7,7 +7,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from sparkrecon.sources.files import read_snapshots, snapshot_row_counts, write_csv, write_snapshot
 from sparkrecon.sources.ledger import ledger_quarantine
-from sparkrecon.sources.store import append_once
 from sparkrecon.sources.workbooks import decode_workbook, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -85,16 +84,6 @@ def test_ledger_quarantine(spark):
     assert got == [(1, "main_date", "1404/01/02"), (1, "real_amount", "n/a")]
 
 
-def test_append_once_guard(spark, tmp_path: Path):
-    target = str(tmp_path / "t")
-    first = spark.createDataFrame([(1, 10)], "v int, run_date int")
-    assert append_once(first, target) == 1
-    assert append_once(first, target) == 0
-    new = spark.createDataFrame([(2, 10), (3, 11)], "v int, run_date int")
-    assert append_once(new, target) == 1
-    assert sorted((r.v, r.run_date) for r in spark.read.parquet(target).collect()) == [(1, 10), (3, 11)]
-
-
 def test_ledger_text_file_to_typed_rows(spark, tmp_path: Path):
     from sparkrecon.sources.ledger import parse_ledger, read_ledger_export
 

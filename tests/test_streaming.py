@@ -4,6 +4,8 @@ import datetime as dt
 from decimal import Decimal as D
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from sparkrecon.streaming import checks, upsert
 from sparkrecon.streaming.streams import read_table_stream
 from sparkrecon.sources.invoices import tag_lines
@@ -56,6 +58,19 @@ def test_upsert_is_idempotent_and_keeps_late_lines(spark, tmp_path: Path):
     assert upsert.applied_watermark(spark, progress) == dt.datetime(2025, 4, 2)
 
 
+def test_upsert_goes_on_after_a_hard_stop(spark, tmp_path: Path):
+    """A stop in the first batch leaves folders without finished files."""
+    target, progress = tmp_path / "lines", tmp_path / "progress"
+    for folder in (target, progress / "epoch=0"):
+        (folder / "_temporary" / "0").mkdir(parents=True)
+    early = tag_lines(_lines(spark, _batch(1)), "main")
+    assert upsert.applied_watermark(spark, str(progress)) is None
+    upsert.apply_batch(spark, early, str(target), str(progress), 0)
+    want = early.select("line_id").distinct().count()
+    assert spark.read.parquet(str(target)).count() == want
+    assert upsert.applied_watermark(spark, str(progress)) == early.agg(F.max("loaded_at")).first()[0]
+
+
 def test_job_freshness_stream(spark, tmp_path: Path):
     landing = tmp_path / "jobs"
     rows = [(1, "a", dt.datetime(2025, 1, 1), "Succeeded"), (2, "a", dt.datetime(2025, 2, 1), "Failed"), (3, "a", None, None)]

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from decimal import Decimal as D
+from decimal import localcontext
+
 import pytest
 from conftest import assert_same_rows
 
@@ -74,3 +77,12 @@ def test_golden_usd_total(spark):
     )
     row = usd.usd_sales_total(lines, rates).first()
     assert (row.total_usd, row.total_usd_after) == (D(320), D(220))
+
+
+def test_usd_values_of_very_large_sums_are_exact(spark):
+    amounts = ["123456789012345678901.2345", "-987654321098765432109.8765", "0.0001", "-999999.9999", "1000000.0000"]
+    df = spark.createDataFrame([(D(a), D("0.0000238123")) for a in amounts], "real_amount decimal(38,4), usd_rate decimal(18,10)")
+    got = [r.v for r in df.select(usd._sum_value().alias("v")).collect()]
+    with localcontext() as exact:
+        exact.prec = 60
+        assert got == [D(a) * D("0.0000238123") for a in amounts]
