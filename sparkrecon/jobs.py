@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from .functions.jalali import as_date, from_jalali_key, to_jalali_key
 from .operators.rates import rate_table as joined_rates
-from .plans import alerts, company, daily, drilldown, freshness, history, ingest, quality, usd
+from .plans import alerts, causes, company, daily, drilldown, freshness, history, ingest, quality, republish, usd
 from .plans import monthly_native as mn
 from .session import work_folder
 from .sources.files import read_csv_table, write_csv
-from .sources.store import HistoryStore
+from .sources.store import HistoryStore, VersionedFolders
 from .sources.tables import read_table, table_path
 
 
@@ -488,6 +488,11 @@ def ingest_sheet_workbooks(spark: SparkSession, root: str, out: str | None = Non
     return ingest.ingest_sheet_workbooks(spark, read_table(spark, root, "sheet_rows"), out or work_folder(spark, "sheet"))
 
 
+def load_export_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A folder of delimited ledger files and .xlsx workbooks loaded into one typed table."""
+    return ingest.load_export_files(spark, root, out or work_folder(spark, "export-files"))
+
+
 def flagged_month_lines(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """Source rows behind each company-month flagged by the newest stored run."""
     inputs = _t(spark, root, "anomaly_history", "invoice_lines", "subsidiary_lines", "ledger_rows", "sheet_rows")
@@ -500,6 +505,27 @@ def source_share_monthly(spark: SparkSession, root: str, start: int = 140400) ->
     return mn.source_share_monthly(*inputs, start=start)
 
 
+def difference_causes(spark: SparkSession, root: str, start: int = 140400, threshold=100) -> DataFrame:
+    """How much of each over-reported company-month's difference known data faults account for."""
+    inputs = _t(spark, root, "invoice_lines", "subsidiary_lines", "ledger_rows", "job_runs")
+    return causes.difference_causes(monthly_native_comparison(spark, root, start), *inputs, threshold=threshold)
+
+
+def double_booked_sales(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
+    """Export sales recorded in more than one source system, which the checks count twice."""
+    return causes.double_booked_sales(*_t(spark, root, *_FACTS[:4]), start=start)
+
+
+def rebuild_published_export(spark: SparkSession, root: str, start: int = 140400, out: str | None = None) -> DataFrame:
+    """The published monthly export table rebuilt from the sources, replacing an earlier rebuild as a whole."""
+    rows = republish.rebuilt_export(*_t(spark, root, *_FACTS[:4], "usd_rates"), start=start)
+    table = VersionedFolders(spark, out or work_folder(spark, "published-export"), "published-export")
+    path = table.new()
+    rows.write.parquet(path)
+    table.make_current(path)
+    return spark.read.schema(rows.schema).parquet(table.current())
+
+
 def alert_replay(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """The daily message for every stored run day, rebuilt from the history and the job log."""
     return alerts.alert_replay(*_t(spark, root, "anomaly_history", "job_runs"), start=start)

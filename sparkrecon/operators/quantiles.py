@@ -5,19 +5,19 @@ buffer, which fails when one group holds a large share of the rows. Instead:
 
 1. a mergeable quantile sketch (``percentile_approx``) brackets the wanted rank
    within a narrow value interval, with partial aggregation on every task;
-2. one counting pass checks the bracket and counts the values below it;
-3. only the values inside the bracket (a fraction of about ``6 / accuracy`` of
-   the group) are ranked exactly.
+2. equal values inside the bracket (a fraction of about ``6 / accuracy`` of the
+   group) are counted, and all values below it count as one;
+3. running totals of these counts give the value at the rank.
 
-A group whose bracket misses the rank (the sketch guarantees it does not) is
-ranked over all its values, so the result is exact in every case. The
+A group whose bracket misses the rank (the sketch guarantees it does not) has
+all its values counted, so the result is exact in every case. The
 per-group tables (one row per group) are joined to the values by a
 size-checked broadcast, so the values are never shuffled for those joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .relational import bounded_broadcast
@@ -37,26 +37,17 @@ def exact_lower_median(df: DataFrame, key: str, value: str, accuracy: int = 100_
         F.col("_q")[1].alias("_hi"),
     )
     stats = bounded_broadcast(stats)
-    counts = (
-        vals.join(stats, key)
-        .groupBy(key)
-        .agg(
-            F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-            F.sum(F.when(F.col(value) <= F.col("_hi"), 1).otherwise(0)).alias("_upto"),
-        )
-    )
-    ok = (F.col("_below") < F.col("_k")) & (F.col("_k") <= F.col("_upto"))
-    bounds = stats.join(counts, key).select(
-        key,
-        "_k",
-        F.when(ok, F.col("_lo")).alias("_lo"),
-        F.when(ok, F.col("_hi")).alias("_hi"),
-        F.when(ok, F.col("_below")).otherwise(0).alias("_offset"),
-    )
-    bounds = bounded_broadcast(bounds)
-    inside = (F.col("_lo").isNull() | (F.col(value) >= F.col("_lo"))) & (
-        F.col("_hi").isNull() | (F.col(value) <= F.col("_hi"))
-    )
-    candidates = vals.join(bounds, key).where(inside)
-    ranked = candidates.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(value)))
-    return ranked.where(F.col("_r") == F.col("_k") - F.col("_offset")).select(key, F.col(value).alias("median"))
+    upto = vals.join(stats, key).where(F.col(value) <= F.col("_hi"))
+    found = bounded_broadcast(_at_rank(upto, key, F.when(F.col(value) >= F.col("_lo"), F.col(value))))
+    missed = stats.join(found, key, "left_anti")
+    if missed.isEmpty():
+        return found
+    return found.unionByName(_at_rank(vals.join(missed, key), key, F.col(value)))
+
+
+def _at_rank(values: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per ``key`` the value at rank ``_k``; a NULL value stands for everything below the others."""
+    counts = values.groupBy(key, "_k", value.alias("median")).agg(F.count(F.lit(1)).alias("_n"))
+    so_far = F.sum("_n").over(Window.partitionBy(key).orderBy("median"))
+    reached = counts.withColumn("_upto", so_far).where((F.col("_upto") >= F.col("_k")) & (F.col("_upto") - F.col("_n") < F.col("_k")))
+    return reached.where(F.col("median").isNotNull()).select(key, "median")

@@ -8,10 +8,11 @@ receives a whole month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.invoices import INVOICE_COLUMNS, extract_invoices
-from ..sources.ledger import LEDGER_COLUMNS, ledger_quarantine, parse_ledger
-from ..sources.sheet import SHEET_COLUMNS, conform_sheet
+from ..sources.ledger import LEDGER_COLUMNS, ledger_quarantine, parse_ledger, read_ledger_export
+from ..sources.sheet import SHEET_COLUMNS, conform_sheet, read_sheet_workbooks
 
 
 def ingest_invoice_extract(spark: SparkSession, main: DataFrame, subsidiary: DataFrame, out: str, start: int = 140400) -> DataFrame:
@@ -35,3 +36,19 @@ def ingest_sheet_workbooks(spark: SparkSession, sheet_rows: DataFrame, out: str)
     conformed = conform_sheet(sheet_rows)
     conformed.write.mode("overwrite").parquet(out)
     return spark.read.schema(conformed.schema).parquet(out).select(*SHEET_COLUMNS)
+
+
+EXPORT_COLUMNS = ("source", "row_no", "table_info", "company_code", "date_key", "year_month", "sale_type", "currency_desc", "net_amount", "real_amount")
+
+
+def load_export_files(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """The ledger text files and workbooks under ``files`` written as one typed table.
+
+    ``out`` receives the folders ``ledger`` and ``sheet`` with the rows, and
+    ``quarantine`` with the ledger values that did not parse. Each file is read
+    by one task, since quoted values may hold line breaks.
+    """
+    ledger = ingest_ledger_file(spark, read_ledger_export(spark, files), f"{out}/ledger", f"{out}/quarantine")
+    sheet = ingest_sheet_workbooks(spark, read_sheet_workbooks(spark, files), f"{out}/sheet")
+    parts = [rows.withColumn("source", F.lit(source)) for source, rows in (("ledger", ledger), ("sheet", sheet))]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(*EXPORT_COLUMNS)

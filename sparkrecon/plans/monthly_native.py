@@ -208,7 +208,7 @@ def with_direction(comparison: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the comparison, used by the tests as an oracle.
-def _comparison_sql(start: int = 140400) -> str:
+def comparison_sql(start: int = 140400) -> str:
     from ..sql_fragments import LEDGER_TYPED, RIAL, SHEET_TYPED
 
     return f"""
@@ -286,7 +286,7 @@ comparison AS (
 def _reconcile_sql() -> str:
     from ..sql_fragments import RUN_DATE
 
-    return _comparison_sql() + f"""
+    return comparison_sql() + f"""
 SELECT *, CAST({RUN_DATE} AS INTEGER) AS run_date FROM comparison WHERE difference > 100"""
 
 
@@ -297,7 +297,7 @@ def _source_share_sql() -> str:
     )
     big = "greatest(" + ", ".join(f"abs({n})" for n in names) + ")"
     dominant = "CASE " + " ".join(f"WHEN abs({n}) = {big} THEN '{n}'" for n in names) + " END"
-    return _comparison_sql().replace("comparison AS (", "unused AS (") + f""",
+    return comparison_sql().replace("comparison AS (", "unused AS (") + f""",
 typed AS (
   SELECT company_code, year_month,
          CAST(main_amount AS DECIMAL(38,4)) AS main, CAST(subsidiary_amount AS DECIMAL(38,4)) AS subsidiary,
@@ -309,7 +309,7 @@ SELECT company_code, year_month, t AS source_total, {shares}, {dominant} AS domi
 
 
 def _all_differences_sql() -> str:
-    return _comparison_sql() + """
+    return comparison_sql() + """
 SELECT *, CASE WHEN difference > 0 THEN 'over' WHEN difference < 0 THEN 'under' ELSE 'equal' END AS direction
 FROM comparison"""
 

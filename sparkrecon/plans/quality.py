@@ -53,7 +53,8 @@ def invoice_documents(main: DataFrame, subsidiary: DataFrame) -> DataFrame:
         main.select(F.lit("main").alias("source"), "invoice_no", "line_id", "net_amount"),
         subsidiary.select(F.lit("subsidiary").alias("source"), "invoice_no", "line_id", "net_amount"),
     ])
-    per_line = lines.groupBy("source", "invoice_no", "line_id").agg(
+    # Placed by document, lines are counted and then summed without another shuffle.
+    per_line = lines.repartition("source", "invoice_no").groupBy("source", "invoice_no", "line_id").agg(
         F.count(F.lit(1)).alias("copies"), F.first("net_amount", ignorenulls=True).alias("net_amount")
     )
     return per_line.groupBy("source", "invoice_no").agg(
@@ -66,17 +67,18 @@ def invoice_documents(main: DataFrame, subsidiary: DataFrame) -> DataFrame:
 
 def source_key_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count beside distinct key and company counts per fact table."""
-    frames = []
+    # One distinct count at a time: two in one aggregation would copy every row.
+    none, frames = F.lit(None).cast("bigint"), []
     for name, df in tables.items():
-        key = TABLE_KEYS[name]
-        frames.append(
-            df.agg(
-                F.count(F.lit(1)).alias("row_count"),
-                F.count_distinct(key).alias("distinct_keys"),
-                F.count_distinct("company_code").alias("distinct_companies"),
-            ).select(F.lit(name).alias("table_name"), "*")
-        )
-    return _union(frames).withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
+        table = F.lit(name).alias("table_name")
+        keys = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(TABLE_KEYS[name]).alias("distinct_keys"))
+        companies = df.agg(F.count_distinct("company_code").alias("distinct_companies"))
+        frames += [
+            keys.select(table, "*", none.alias("distinct_companies")),
+            companies.select(table, none.alias("row_count"), none.alias("distinct_keys"), "*"),
+        ]
+    counts = _union(frames).groupBy("table_name").agg(*[F.max(c).alias(c) for c in ("row_count", "distinct_keys", "distinct_companies")])
+    return counts.withColumn("is_unique", F.col("row_count") == F.col("distinct_keys"))
 
 
 def _company_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -136,11 +138,16 @@ def company_dim_name_issues(company_dim: DataFrame) -> DataFrame:
 LEDGER_CONTENT = ["table_info", "company_code", "main_date", "currency_desc", "net_amount", "real_amount"]
 
 
-def ledger_repeated_lines(ledger_rows: DataFrame) -> DataFrame:
-    """Ledger lines repeating every column of the line with the next smaller row number."""
+def with_repeats(ledger_rows: DataFrame) -> DataFrame:
+    """Ledger lines with ``previous_row_no`` and whether they are ``repeated``: equal to that line in every column."""
     rows = with_previous_row(ledger_rows, "row_no", LEDGER_CONTENT)
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"previous_{c}")) for c in LEDGER_CONTENT])
-    return rows.where(F.col("previous_row_no").isNotNull() & same).select(
+    return rows.select(*ledger_rows.columns, "previous_row_no", (F.col("previous_row_no").isNotNull() & same).alias("repeated"))
+
+
+def ledger_repeated_lines(ledger_rows: DataFrame) -> DataFrame:
+    """Ledger lines repeating every column of the line with the next smaller row number."""
+    return with_repeats(ledger_rows).where("repeated").select(
         "row_no", "previous_row_no", "company_code", "main_date", "net_amount"
     )
 

@@ -91,5 +91,5 @@ def export_ledger(ledger: DataFrame, origin: str = LEDGER_ORIGIN) -> DataFrame:
 
 
 def read_ledger_export(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """The delimited ledger export (header line, with or without a byte-order mark) as text rows."""
+    """The delimited ledger exports at ``path``, a file or a folder, as text rows."""
     return read_delimited(spark, path, LEDGER_TEXT_SCHEMA, sep)

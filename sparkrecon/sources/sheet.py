@@ -55,5 +55,6 @@ def export_sheet(sheet: DataFrame, export_flag: int = 2) -> DataFrame:
 
 
 def read_sheet_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
-    """All workbook exports under ``path`` as sheet rows (first or named sheet)."""
-    return read_workbooks(spark, path, SHEET_WORKBOOK_SCHEMA, sheet).drop("source_file")
+    """All workbook exports under ``path`` as sheet rows (first or named sheet); empty text is NULL."""
+    rows = read_workbooks(spark, path, SHEET_WORKBOOK_SCHEMA, sheet).drop("source_file")
+    return rows.withColumn("currency_desc", F.nullif("currency_desc", F.lit("")))
