@@ -100,3 +100,30 @@ def test_ledger_text_file_to_typed_rows(spark, tmp_path: Path):
         (1, "JameMali", 14041110, 140411, 1234.5, 12.5),
         (2, "JameMali ", 14041111, 140411, None, None),
     ]
+
+
+def test_a_folder_of_export_files_becomes_one_table(spark, tmp_path: Path):
+    """Made-up files: columns in different orders, a byte-order mark, quotes and line breaks in values."""
+    from sparkrecon import jobs
+
+    files = tmp_path / "files"
+    (files / "old").mkdir(parents=True)
+    (files / "a.csv").write_text(
+        '﻿"row_no",table_info,company_code,main_date,currency_desc,net_amount,real_amount\n'
+        '1,JameMali,7,14040102," a ""b"", c\nd ","1,234.5",2\n2,"",,,,n/a,\n', encoding="utf-8")
+    (files / "old" / "b.txt").write_text(
+        "real_amount,row_no,net_amount,main_date,company_code,currency_desc,table_info\n9,3,8,14040103.0,5,USD,JameMali \n", encoding="utf-8")
+    names = ["row_no", "company_code", "main_date", "flag_in_out", "currency_desc", "amount_net", "real_amount"]
+    cells = lambda n, values: f'<row r="{n}">' + "".join(_cell(f"{'ABCDEFG'[i]}{n}", v, k) for i, (v, k) in enumerate(values)) + "</row>"
+    row = [("4", None), ("7", None), ("14040104", None), ("2", None), (" Euro", "inlineStr"), ("1.00005", None), ("3", None)]
+    _xlsx(files / "c.xlsx", {"Export": cells(1, [(n, "inlineStr") for n in names]) + cells(2, row)}, [])
+    rows = jobs.load_export_files(spark, str(files), out=str(tmp_path / "out")).collect()
+    got = {r.row_no: (r.source, r.table_info, r.company_code, r.date_key, r.sale_type, r.currency_desc, r.net_amount, r.real_amount) for r in rows}
+    assert len(rows) == 4 and {k: tuple(float(v) if i > 5 and v is not None else v for i, v in enumerate(r)) for k, r in got.items()} == {
+        1: ("ledger", "JameMali", 7, 14040102, None, ' a "b", c\nd ', 1234.5, 2.0),
+        2: ("ledger", None, None, None, None, None, None, None),
+        3: ("ledger", "JameMali ", 5, 14040103, None, "USD", 8.0, 9.0),
+        4: ("sheet", None, 7, 14040104, 2, " Euro", 1.0001, 3.0),
+    }
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert [(r.row_no, r.field, r.raw_text) for r in rejected] == [(2, "net_amount", "n/a")]
