@@ -37,17 +37,18 @@ def drop_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     """
     texts = docs.select("doc_id", text_bytes("text").alias("text"))
     spans = stored(texts.filter("doc_id IS NOT NULL").mapInArrow(_anchored(window_words), ANCHORED), "anchored-spans")
-    groups = spans.groupBy("anchor", "body").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first"), F.max("doc_id").alias("last_id"))
+    groups = spans.groupBy("anchor", "body").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     groups = stored(groups, "anchored-groups")
 
     # The same surroundings in a later document: every window of the span comes again.
-    repeated = groups.filter("last_id > first.doc_id").select("anchor", "body", F.col("first.doc_id").alias("first_id"))
+    repeated = groups.filter("last_id > first_id").drop("last_id")
     whole = spans.join(repeated, ["anchor", "body"]).filter("doc_id > first_id").select("doc_id", "start", "windows")
 
-    # Different surroundings of one anchor: the first span of each is compared window by window.
+    # Different surroundings of one anchor: the first document of each is compared window by window, wherever it holds them.
     shared = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    open_spans = groups.join(shared, "anchor").select("first.*", "anchor")
-    asked = open_spans.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("spans"))
+    first = groups.join(shared, "anchor").select("anchor", "body", F.col("first_id").alias("doc_id"))
+    open_spans = spans.join(first, ["doc_id", "anchor", "body"])
+    asked = open_spans.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("spans"))
     windows = texts.join(asked, "doc_id").mapInArrow(_windows(window_words), WINDOWS)
     windows = stored(windows, "windows")
     earliest = windows.groupBy("anchor", "body").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))

@@ -117,6 +117,9 @@ def test_repeated_passages_match_brute_force(spark, window):
             words[at:at] = passage[cut:]
         rows.append((i, "  ".join(words)))
     rows += [(200 + i, rows[50][1]) for i in range(5)]
+    # A line that comes many times in one document, and in part in an earlier one.
+    line = prose(rng, 2 * window, 300)
+    rows += [(300, " ".join(["before", *line.split()[: window + 3], "after"])), (301, " ".join([line] * 8))]
     seen, want = {}, {}
     for i, text in rows:
         words = (text or "").split()
