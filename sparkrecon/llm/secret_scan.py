@@ -4,7 +4,8 @@ Known formats are found by pattern. Beyond them, every long unbroken string is
 scanned by a sliding window: the Shannon entropy of the window's characters,
 against the greatest possible for the kinds of characters in it, tells random
 keys from words. The window's counts are updated by one character in and one out.
-Strings on an allow list are not reported.
+Words on an allow list and finds of known format divide a string; what lies between
+them is scanned on its own.
 """
 
 from __future__ import annotations
@@ -29,8 +30,11 @@ ENTROPY = "entropy"
 WINDOW = 20
 # Entropy needed within a window, in bits a character, by the kinds of characters in it.
 LEAST_BITS = {"hex": 3.0, "letters": 4.1, "mixed": 3.7}
-# Placeholders and well-known strings that look random: alphabets, counting, sample values.
-ALLOWED = re.compile(r"(?i)example|placeholder|changeme|your[_-]|abcdefghij|0123456789|1234567890|x{6}|[_/-]{3}")
+# Placeholders and well-known strings that look random: alphabets, counting, sample values. Each with the letters and digits it is joined to.
+ALLOWED = re.compile(
+    r"(?i)(?<![a-z0-9])[a-z0-9]*(?:example|placeholder|changeme|your[_-]|abcdefghij|0123456789|1234567890|x{6}|wJalrXUtnFEMI)[a-z0-9]*|[_/-]{3,}"
+)
+FREE = re.compile(rb"\0{%d,}" % WINDOW)
 
 
 def secret_spans(texts: Column) -> Column:
@@ -57,8 +61,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     for _, start, end in found:
         taken[start:end] = b"\1" * (end - start)
     for m in CANDIDATE.finditer(text):
-        if 1 not in taken[m.start() : m.end()] and not ALLOWED.search(m[0]):
-            found += [(ENTROPY, m.start() + s, m.start() + e) for s, e in random_stretches(m[0])]
+        for allowed in ALLOWED.finditer(text, *m.span()):
+            taken[allowed.start() : allowed.end()] = b"\1" * len(allowed[0])
+        for free in FREE.finditer(taken, *m.span()):
+            found += [(ENTROPY, free.start() + s, free.start() + e) for s, e in random_stretches(text[free.start() : free.end()])]
     order = {kind: i for i, kind in enumerate((*KINDS, ENTROPY))}
     return sorted(found, key=lambda x: (x[1], order[x[0]], x[2]))
 

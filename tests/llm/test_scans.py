@@ -77,6 +77,17 @@ def test_random_strings_are_found_and_allowed_ones_are_not():
         assert secret_scan.find_secrets(harmless) == []
 
 
+@pytest.mark.parametrize("before, after", [("/srv/example/", ""), ("KEY-----", "-----END"), ("", "/token=abcdef"), ("", "_token=abcdef")])
+def test_random_strings_are_found_beside_allowed_words_and_known_secrets(before, after):
+    key = "q7Zp0Lk2Vx9Rb4Tn8Wd1Jf6Hs3"
+    (span,) = [s for s in secret_scan.find_secrets(before + key + after) if s[0] == "entropy"]
+    assert span[1] <= len(before) and len(before + key) <= span[2] <= len(before + key) + 1
+
+
+def test_sample_keys_are_not_reported():
+    assert secret_scan.find_secrets("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY") == []
+
+
 def test_spans_as_a_column(spark):
     docs = spark.createDataFrame([(1, "\U0001f600 password=hunter2222"), (2, None), (3, "")], "doc_id bigint, text string")
     got = {r.doc_id: [tuple(s) for s in r.found] for r in docs.select("doc_id", secret_scan.secret_spans(docs.text).alias("found")).collect()}
