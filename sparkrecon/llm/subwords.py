@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 
 SPACE = 32
 CHUNK = 1 << 20
-# Which of the first 65,536 characters are letters; later ones count as letters.
-LETTERS = np.array([chr(c).isalpha() for c in range(1 << 16)])
+# Which characters are letters.
+LETTERS = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)])
 FACTOR = np.uint32(0x9E3779B1)
 
 
 def letter_codes(text: str) -> np.ndarray:
     """The lower-case text as code points, with one space for each stretch of other characters, and at both ends."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters = LETTERS[np.minimum(codes, len(LETTERS) - 1)] | (codes >= len(LETTERS))
+    letters = LETTERS[codes]
     kept = letters.copy()
     kept[1:] |= letters[:-1]
     kept[0] = True

@@ -49,8 +49,8 @@ def test_language_of_unseen_texts(spark):
     model = language.train(docs, docs.selectExpr("doc_id", "lang AS label").filter("doc_id < 200"))
     found = docs.filter("doc_id >= 200").select("doc_id", model.predict(docs.text).alias("f")).collect()
     assert all(r.f.lang == langs[r.doc_id % 3] and 0 < r.f.score <= 1 for r in found)
-    edge = spark.createDataFrame([(None,), ("",), ("12 :-)",)], "text string")
-    assert [tuple(r[0]) for r in edge.select(model.predict(edge.text)).collect()] == [("und", 0.0)] * 3
+    edge = spark.createDataFrame([(None,), ("",), ("12 :-)",), ("\U0001f600 5!",)], "text string")
+    assert [tuple(r[0]) for r in edge.select(model.predict(edge.text)).collect()] == [("und", 0.0)] * 4
     untrained = language.train(docs, docs.selectExpr("doc_id", "lang AS label").filter("doc_id < 0"))
     assert untrained.predict_text("some text") == ("und", 0.0)
 
@@ -91,4 +91,5 @@ def test_quality_slopes_match_finite_differences():
 def test_grams_stay_within_words():
     grams = lambda text, *sizes: int(bag(text, range(*sizes), 16)[1].sum())
     assert letter_codes("A-b!").tolist() == [32, 97, 32, 98, 32]
+    assert letter_codes("\U0001f600 \U00020000").tolist() == [32, 0x20000, 32]
     assert grams("ab cd", 1, 2) == 4 and grams("ab cd", 3, 4) == 4 and grams("", 1, 4) == 0
