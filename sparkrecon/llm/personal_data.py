@@ -2,9 +2,11 @@
 
 Exact rules find what is certainly well formed. They miss what is written
 unusually or runs into other digits, so looser patterns propose further,
-overlapping candidates. Gradient-boosted trees learn from the format and the
-surroundings of the rules' own finds which candidates look like them, and a
-threshold calibrated for each kind decides which of them to add.
+overlapping candidates. Gradient-boosted trees learn which of them to add, from
+the rules' own finds and from candidates that can't be what they look like. They
+see check sums, value ranges and surroundings, but not the signs that only the
+rules ask for. A threshold is calibrated for each kind; a kind with too few
+examples for that is judged by its format alone.
 
 Everything runs as built-in column expressions: the trained trees are written
 out as one.
@@ -34,7 +36,7 @@ RULES = {
 
 # Candidates: written-out signs, other separators, and numbers that stand next to others.
 CANDIDATES = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+){1,5}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]{1,63}+(?:(?:\.| \. | ?[(\[]dot[)\]] ?)[A-Za-z0-9-]{1,63}+){1,5}",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:[.:-][0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|(?<![0-9])[0-9]{2,4})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
@@ -47,38 +49,40 @@ CLUES = {
 }
 CONTEXT = 24
 
-TRAINING_DOCS = 20_000
+TRAINING_EXAMPLES = 5_000
 TREES, DEPTH = 8, 3
 LEAST_PRECISION, LEAST_EXAMPLES = 0.9, 20
 SPAN = "array<struct<kind:int,start:bigint,end:bigint,match:string>>"
 
 
 class CandidateModel:
-    """A score for candidates, written as a column of their features, and each kind's threshold."""
+    """A score for candidates, written as a column of their features, and each kind's threshold; without one, the format decides."""
 
-    def __init__(self, trees: str | None, thresholds: list[float]):
+    def __init__(self, trees: str | None, thresholds: list[float | None]):
         self.trees, self.thresholds = trees, thresholds
 
     def accepts(self, candidate: Column, text: Column) -> Column:
-        if self.trees is None:
-            return F.lit(False)
-        limits = F.array(*[F.lit(t) for t in self.thresholds])
-        scored = F.transform(F.array(_features(candidate, text)), lambda f: score_column(self.trees, f))
-        return scored[0] >= limits[candidate["kind"]]
+        def judged(features: Column) -> Column:
+            if self.trees is None:
+                return features[WELL_FORMED] == 1
+            limit = F.array(*[F.lit(t).cast("double") for t in self.thresholds])[candidate["kind"]]
+            return F.when(limit.isNull(), features[WELL_FORMED] == 1).otherwise(score_column(self.trees, features) >= limit)
 
+        return F.transform(F.array(_features(candidate, text)), judged)[0]
 
-def find_personal_data(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
+
+def find_personal_data(docs: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> DataFrame:
     """The documents' doc_id with ``base`` and ``added``: arrays of (kind, start, end, match).
 
     ``kind`` is a place in ``KINDS``; offsets count code points, the end is
     exclusive; spans are ordered by kind, then start. ``base`` holds the rules'
     finds, ``added`` the accepted candidates that overlap none of them. Null
-    and empty texts have no spans. Trees and thresholds are fitted on the
-    candidates of about ``training_docs`` sampled documents; where those show
-    too few finds of a kind, nothing is added for it.
+    and empty texts have no spans. Trees and thresholds are fitted on about
+    ``training_examples`` right and as many wrong candidates of each kind, drawn
+    from all documents.
     """
     texts = docs.select("doc_id", text_of("text").alias("text"))
-    model = train(texts, training_docs)
+    model = train(texts, training_examples)
     spans = _with_spans(texts)
     added = F.filter("candidates", lambda c: ~_overlaps(c, F.col("base")) & model.accepts(c, F.col("text")))
     return spans.select("doc_id", "base", F.array_sort(F.array_distinct(added)).alias("added"))
@@ -128,40 +132,58 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+WELL_FORMED = len(KINDS)
+
+
 def _features(span: Column, text: Column) -> Column:
-    """Format and surroundings of a candidate as numbers.
+    """What a candidate is, as numbers: its kind, whether its format is right, its values and its surroundings.
 
-    Whether other digits stand near is left out: it tells why a rule failed, not what the candidate is.
+    Left out is what only tells why a rule failed: a leading sign, the choice of separators, digits nearby.
     """
     match = span["match"]
     before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)).cast("int"), F.least(span["start"], F.lit(CONTEXT)).cast("int"))
     after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
-    count = lambda pattern: F.regexp_count(match, F.lit(pattern))
+    digits = F.regexp_replace(match, "[^0-9]", "")
+    apart = ~before.rlike("[A-Za-z_]$") & ~after.rlike("^[A-Za-z_]")
+    clues = [before.rlike(clue) for clue in CLUES.values()]
+    octets = F.transform(F.split(match, "[.:-]"), lambda part: F.coalesce(part.try_cast("int"), F.lit(999)))
+    well_formed = (
+        F.when(span["kind"] == KINDS.index("email"), match.rlike("[A-Za-z]{2}$"))
+        # Times and dates have colons and hyphens too, so these need a word that speaks of addresses.
+        .when(span["kind"] == KINDS.index("ip"), apart & F.forall(octets, lambda o: o <= 255) & (~match.rlike("[:-]") | clues[KINDS.index("ip")]))
+        .when(span["kind"] == KINDS.index("card"), apart & (_luhn(digits) % 10 == 0))
+        # Digits without any separator are a phone number only where the text says so.
+        .otherwise(apart & (match.rlike("[^0-9]") | clues[KINDS.index("phone")]))
+    )
     values = [
         *[span["kind"] == i for i in range(len(KINDS))],
-        F.length(match), count("[0-9]"), count("[A-Za-z]"), count("[.]"), count("[ -]"), count("[(]"), count("[)]"), count("[:]"),
-        match.startswith("+"), match.contains("@"), F.size(F.array_distinct(F.split(match, ""))),
-        *[before.rlike(clue) for clue in CLUES.values()],
-        before.rlike(r"\w$"), after.rlike(r"^\w"),
+        well_formed, F.size(F.array_distinct(F.split(digits, ""))), *clues, apart,
     ]
     return F.array(*[v.cast("double") for v in values])
 
 
-def train(texts: DataFrame, training_docs: int = TRAINING_DOCS) -> CandidateModel:
-    """Trees and thresholds learned from which candidates are exactly a rule's find."""
-    sampled = texts.sample(fraction=min(1.0, training_docs / max(texts.count(), 1)), seed=23)
-    one = F.explode("candidates").alias("span")
+def train(texts: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> CandidateModel:
+    """Trees and thresholds learned from the rules' finds and from malformed candidates.
+
+    Well-formed candidates that the rules did not find are what the model is asked about, so they are no examples.
+    """
     is_find = F.exists("base", lambda b: (b["kind"] == F.col("span.kind")) & (b["start"] == F.col("span.start")) & (b["end"] == F.col("span.end")))
-    examples = _with_spans(sampled).select("doc_id", "text", "base", one).select(
+    examples = _with_spans(texts).select("doc_id", "text", "base", F.explode("candidates").alias("span")).select(
         F.col("span.kind").alias("kind"),
         _features(F.col("span"), F.col("text")).alias("features"),
         is_find.cast("double").alias("label"),
+        F.xxhash64("doc_id", "span.start").alias("draw"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("aside"),
-    )
-    examples = stored(examples.repartition(8), "personal-data-candidates")
+    ).filter((F.col("label") == 1) | (F.col("features")[WELL_FORMED] == 0))
+    examples = stored(examples, "personal-data-candidates")
+    counts = examples.groupBy("kind", "label").count().collect()
+    share = F.lit(0.0)
+    for r in counts:
+        share = F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), min(1.0, training_examples / r["count"])).otherwise(share)
+    examples = stored(examples.filter(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000).repartition(8), "personal-data-examples")
     labels = examples.filter("NOT aside").groupBy("label").count().collect()
     if len(labels) < 2 or min(r["count"] for r in labels) < LEAST_EXAMPLES:
-        return CandidateModel(None, [])
+        return CandidateModel(None, [None] * len(KINDS))
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
         examples.filter("NOT aside").select("label", array_to_vector("features").alias("features"))
     ).toDebugString
@@ -169,10 +191,10 @@ def train(texts: DataFrame, training_docs: int = TRAINING_DOCS) -> CandidateMode
     levels = [i / 20 for i in range(6, 20)]
     scored = examples.filter("aside").select("kind", "label", score_column(trees, F.col("features")).alias("score"))
     counts = [c for level in levels for c in (F.count_if(F.col("score") >= level), F.sum(F.when(F.col("score") >= level, F.col("label"))))]
-    thresholds = [2.0] * len(KINDS)
+    thresholds: list[float | None] = [None] * len(KINDS)
     for row in scored.groupBy("kind").agg(*counts).collect():
         precise = [t for t, n, right in zip(levels, row[1::2], row[2::2]) if n >= LEAST_EXAMPLES and right >= LEAST_PRECISION * n]
-        thresholds[row.kind] = min(precise, default=2.0)
+        thresholds[row.kind] = min(precise, default=None)
     return CandidateModel(trees, thresholds)
 
 

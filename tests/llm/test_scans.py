@@ -53,6 +53,19 @@ def test_trees_add_numbers_that_the_rules_lose(spark):
     assert not last.base and any(s.kind == 3 and s.start == 12 for s in last.added)
 
 
+@pytest.mark.parametrize("others", [0, 400])
+def test_numbers_that_the_rules_lose_are_added_in_small_and_large_tables(spark, others):
+    rng = random.Random(6)
+    cards = ["4111111111111111", "5500005555555559"]
+    texts = [f"pay {' '.join(cards)} now", "ring (487) 555-6437 today", "pay 4111.1111.1111.1111 now", "number 4111111111111112 4111111111111113"]
+    texts += ["meet @ noon. Then at 10:20:30:40 go", "write to jo [at] example.org. Then go"]
+    texts += [f"pay {rng.choice(cards)} or {rng.randrange(10**15, 10**16)} or ring +1 (487) 555-{rng.randrange(1000, 9999)} or (212) 555-0123" for _ in range(others)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = personal_data.find_personal_data(docs).filter("doc_id < 6").collect()
+    got = {r.doc_id: [(personal_data.KINDS[s.kind], s.match) for s in r.added] for r in found}
+    assert got == {0: [("card", c) for c in cards], 1: [("phone", "(487) 555-6437")], 2: [("card", "4111.1111.1111.1111")], 3: [], 4: [], 5: [("email", "jo [at] example.org")]}
+
+
 def secrets(text):
     found = []
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
