@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkrecon.llm import (
     decontamination,
     exact_dedup,
+    filter_audit,
     language,
     mixing,
     personal_data,
@@ -22,8 +23,13 @@ from sparkrecon.llm import (
     secret_scan,
     simhash,
     toxicity,
+    whitening,
 )
+from sparkrecon.session import work_folder
 from sparkrecon.sources.tables import read_table
+from sparkrecon.streaming.jobs import table_stream
+
+AUDIT_BATCHES = 4
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -94,6 +100,21 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.label_copies(read_table(spark, root, "documents"))
 
 
+def filter_order_audit(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """What each filter removes from every source, for every order of the filters.
+
+    The files are worked off in about ``AUDIT_BATCHES`` batches; the same ``state`` folder resumes a stopped run.
+    """
+    files = len(read_table(spark, root, "documents").inputFiles())
+    docs = table_stream(spark, root, "documents", max(1, -(-files // AUDIT_BATCHES)))
+    return filter_audit.audit_filters(docs, read_table(spark, root, "labels"), state or work_folder(spark, "filter-audit"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first principal components of every embedding, in standard deviations."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
 def _checksum(parts: int) -> Column:
     """A part number of each document; null without a doc_id counts as 0."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts, F.lit(0))
