@@ -11,20 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkrecon.llm.texts import text_of
 
 PLACES = 128
-PHRASES_AT_ONCE = 1 << 12
 # Each place of a signature is one hex digit of its least hash, so unlike texts agree in one of 16 by chance.
 BY_CHANCE = 1 / 16
-
-_random = np.random.default_rng(13)
-FACTORS = _random.integers(0, 1 << 63, PLACES, np.uint64) * np.uint64(2) + np.uint64(1)
-SHIFTS = _random.integers(0, 1 << 63, PLACES, np.uint64) * np.uint64(2)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def fingerprint(texts: Column) -> Column:
@@ -50,26 +45,47 @@ def likeness(a: Column, b: Column) -> Column:
     return F.arrow_udf(of, "double")(a, b)
 
 
-def phrases(text: str) -> set[str]:
-    """The dictionary after reading the whole text."""
-    found: set[str] = set()
+def phrases(text: str) -> list[str]:
+    """The dictionary after reading the whole text, in the order in which it was learned."""
+    found: dict[str, None] = {}
     phrase = ""
     for character in text:
         phrase += character
         if phrase not in found:
-            found.add(phrase)
+            found[phrase] = None
             phrase = ""
-    return found
+    return list(found)
+
 
+def signature(found: list[str]) -> str:
+    """One hex digit for each of ``PLACES`` parts of the hash range: of the least phrase hash in it.
 
-def signature(found: set[str]) -> str:
-    """One hex digit of the least of the phrases' hashes under each of ``PLACES`` hash functions."""
+    A part without a phrase borrows from the next one that has some, shifted by
+    how far away that is, so that two signatures agree there only if they borrow alike.
+    """
     if not found:
         return "0" * PLACES
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(p.encode()) for p in found), np.uint64, len(found))
+    hashes = phrase_hashes(found)
+    part = (hashes % np.uint64(PLACES)).astype(np.int64)
     least = np.full(PLACES, np.iinfo(np.uint64).max)
-    for start in range(0, len(hashes), PHRASES_AT_ONCE):
-        part = hashes[start : start + PHRASES_AT_ONCE, None] * FACTORS + SHIFTS
-        np.minimum(least, part.min(axis=0), out=least)
-    digits = (least >> np.uint64(20)) & np.uint64(15)
-    return "".join(f"{d:x}" for d in digits.tolist())
+    np.minimum.at(least, part, hashes)
+    places, filled = np.arange(PLACES), np.flatnonzero(np.bincount(part))
+    lender = filled[np.searchsorted(filled, places) % len(filled)]
+    digits = (least[lender] // np.uint64(PLACES) + ((lender - places) % PLACES).astype(np.uint64)) % np.uint64(16)
+    return digits.astype(np.uint8).tobytes().hex()[1::2]
+
+
+def phrase_hashes(found: list[str]) -> np.ndarray:
+    """A 64-bit hash of each phrase, worked out for all of them one character after another."""
+    codes = np.frombuffer("".join(found).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, found), np.int64, len(found))
+    order = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[order]
+    longer = len(found) - np.cumsum(np.bincount(lengths))
+    hashes = np.zeros(len(found), np.uint64)
+    for place, n in enumerate(longer[:-1].tolist()):
+        hashes[:n] = (hashes[:n] ^ codes[starts[:n] + place]) * FACTOR
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * FACTOR
+    in_order = np.empty_like(hashes)
+    in_order[order] = hashes ^ (hashes >> np.uint64(29))
+    return in_order

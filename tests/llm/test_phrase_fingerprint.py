@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from sparkrecon.llm.phrase_fingerprint import PLACES, fingerprint, likeness, phrases
+from sparkrecon.llm.phrase_fingerprint import PLACES, fingerprint, likeness, phrase_hashes, phrases
 
 
 def plain_phrases(text):
@@ -17,17 +17,24 @@ def plain_phrases(text):
             break
         found.append(text[start:end])
         start = end
-    return set(found)
+    return found
 
 
 def test_phrases_are_the_shortest_new_pieces():
-    assert phrases("aaabbabab") == {"a", "aa", "b", "ba", "bab"}
+    assert phrases("aaabbabab") == ["a", "aa", "b", "ba", "bab"]
     rng = random.Random(3)
     for size in (0, 1, 2, 50, 400):
         text = "".join(rng.choice("ab é\U0001f600") for _ in range(size))
         assert phrases(text) == plain_phrases(text)
 
 
+def test_hashes_depend_on_the_phrase_alone():
+    found = phrases("the stone and the river and the old stone house under the seven lights " * 40)
+    hashes = dict(zip(found, phrase_hashes(found).tolist()))
+    assert len(set(hashes.values())) == len(found)
+    assert dict(zip(found[::-1], phrase_hashes(found[::-1]).tolist())) == hashes
+
+
 def test_likeness_estimates_the_shared_part_of_the_dictionaries(spark):
     rng = random.Random(7)
     write = lambda n: " ".join(rng.choice(["stone", "river", "walks", "under", "seven", "light", "because", "old", "green", "house"]) for _ in range(n))
@@ -41,7 +48,7 @@ def test_likeness_estimates_the_shared_part_of_the_dictionaries(spark):
     got = {r.doc_id: r for r in prints.select("*", likeness(F.col("a"), F.col("b")).alias("near")).collect()}
     errors = []
     for i, a, b in pairs:
-        x, y = phrases(a or ""), phrases(b or "")
+        x, y = set(phrases(a or "")), set(phrases(b or ""))
         errors.append(abs(got[i].near - (len(x & y) / len(x | y) if x | y else 1.0)))
         assert len(got[i].a) == PLACES and 0 <= got[i].near <= 1
         assert (a or "") != (b or "") or (got[i].a == got[i].b and got[i].near == 1)
