@@ -19,7 +19,10 @@ from sparkrecon.llm.texts import text_of
 PLACES = 128
 # Each place of a signature is one hex digit of its least hash, so unlike texts agree in one of 16 by chance.
 BY_CHANCE = 1 / 16
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+PART = np.uint64((1 << 64) // PLACES)
+STARTS = np.arange(PLACES, dtype=np.uint64) * PART
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def fingerprint(texts: Column) -> Column:
@@ -58,34 +61,25 @@ def phrases(text: str) -> list[str]:
 
 
 def signature(found: list[str]) -> str:
-    """One hex digit for each of ``PLACES`` parts of the hash range: of the least phrase hash in it.
+    """One hex digit for each of ``PLACES`` equal parts of the hash range: of the least phrase hash in it.
 
     A part without a phrase borrows from the next one that has some, shifted by
     how far away that is, so that two signatures agree there only if they borrow alike.
     """
     if not found:
         return "0" * PLACES
-    hashes = phrase_hashes(found)
-    part = (hashes % np.uint64(PLACES)).astype(np.int64)
-    least = np.full(PLACES, np.iinfo(np.uint64).max)
-    np.minimum.at(least, part, hashes)
-    places, filled = np.arange(PLACES), np.flatnonzero(np.bincount(part))
-    lender = filled[np.searchsorted(filled, places) % len(filled)]
-    digits = (least[lender] // np.uint64(PLACES) + ((lender - places) % PLACES).astype(np.uint64)) % np.uint64(16)
+    hashes = np.sort(phrase_hashes(found))
+    least = hashes[np.searchsorted(hashes, STARTS) % len(hashes)]
+    digits = (least + (least - STARTS) // PART) % np.uint64(16)
     return digits.astype(np.uint8).tobytes().hex()[1::2]
 
 
 def phrase_hashes(found: list[str]) -> np.ndarray:
-    """A 64-bit hash of each phrase, worked out for all of them one character after another."""
-    codes = np.frombuffer("".join(found).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    lengths = np.fromiter(map(len, found), np.int64, len(found))
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    longer = len(found) - np.cumsum(np.bincount(lengths))
-    hashes = np.zeros(len(found), np.uint64)
-    for place, n in enumerate(longer[:-1].tolist()):
-        hashes[:n] = (hashes[:n] ^ codes[starts[:n] + place]) * FACTOR
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * FACTOR
-    in_order = np.empty_like(hashes)
-    in_order[order] = hashes ^ (hashes >> np.uint64(29))
-    return in_order
+    """A 64-bit hash of each phrase, from sums over the beginnings of all of them in a row (modulo 2^64)."""
+    codes = np.frombuffer("".join(found).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+    sums = np.cumsum(codes * np.cumprod(np.full(len(codes), BASE)))[ends - 1]
+    sums[1:] -= sums[:-1].copy()
+    hashes = sums * np.cumprod(np.full(len(codes), INVERSE))[np.r_[0, ends[:-1]]]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * BASE
+    return hashes ^ (hashes >> np.uint64(29))
