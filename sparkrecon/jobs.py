@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .functions.jalali import as_date, from_jalali_key, to_jalali_key
 from .operators.rates import rate_table as joined_rates
-from .plans import alerts, causes, company, daily, drilldown, freshness, history, ingest, quality, republish, usd
+from .plans import alerts, causes, company, daily, drilldown, freshness, gap_rows, history, ingest, labels, quality, rate_effect, republish, usd
 from .plans import monthly_native as mn
 from .session import work_folder
 from .sources.files import read_csv_table, write_csv
@@ -526,6 +526,23 @@ def rebuild_published_export(spark: SparkSession, root: str, start: int = 140400
     return spark.read.schema(rows.schema).parquet(table.current())
 
 
+def rows_behind_gaps(spark: SparkSession, root: str, start: int = 140400, slack: int = 5) -> DataFrame:
+    """The few source rows that account for each company-day's gap between published and recomputed sales."""
+    return gap_rows.rows_behind_gaps(daily_source_gaps(spark, root, start), *_t(spark, root, *_FACTS[:4]), slack=slack)
+
+
+def usd_check_rate_effect(spark: SparkSession, root: str, start: int = 140300, threshold=10) -> DataFrame:
+    """How much of the USD check's differences comes from rows without a rate for their month."""
+    inputs = _t(spark, root, "invoice_lines", "ledger_rows", "sheet_rows", "published_export", "usd_rates")
+    comparison = usd.usd_comparison(*inputs, start=start)
+    return rate_effect.usd_check_rate_effect(comparison, *inputs[:3], inputs[4], start=start, threshold=threshold)
+
+
+def currency_label_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The currency probably meant by each label that the alias map misses."""
+    return labels.suggested_labels(*_t(spark, root, *_FACTS[:4]))
+
+
 def alert_replay(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """The daily message for every stored run day, rebuilt from the history and the job log."""
     return alerts.alert_replay(*_t(spark, root, "anomaly_history", "job_runs"), start=start)
