@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .functions.jalali import as_date, from_jalali_key, to_jalali_key
 from .operators.rates import rate_table as joined_rates
-from .plans import alerts, causes, company, daily, drilldown, freshness, gap_rows, history, ingest, labels, quality, rate_effect, republish, usd
+from .plans import alerts, causes, company, daily, drilldown, freshness, gap_rows, history, ingest, labels, line_sizes, quality, rate_effect, republish, trends, usd
 from .plans import monthly_native as mn
 from .session import work_folder
 from .sources.files import read_csv_table, write_csv
@@ -543,6 +543,23 @@ def currency_label_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return labels.suggested_labels(*_t(spark, root, *_FACTS[:4]))
 
 
+def over_reporting_start(spark: SparkSession, root: str, start: int = 140400, threshold: int = 100) -> DataFrame:
+    """The month from which each company's published exports began to exceed its sources."""
+    return trends.over_reporting_start(monthly_native_comparison(spark, root, start), threshold)
+
+
+def expected_late_sales(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each month's export sales is loaded, and what it should grow to once late lines are in."""
+    return trends.expected_late_sales(read_table(spark, root, "invoice_lines"))
+
+
+def rolling_line_sizes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each company's usual and extreme invoice-line size over twelve months, from stored daily summaries."""
+    path = out or work_folder(spark, "daily-line-sizes")
+    line_sizes.store_daily_sizes(read_table(spark, root, "invoice_lines"), path)
+    return line_sizes.rolling_line_sizes(spark, path)
+
+
 def alert_replay(spark: SparkSession, root: str, start: int = 140400) -> DataFrame:
     """The daily message for every stored run day, rebuilt from the history and the job log."""
     return alerts.alert_replay(*_t(spark, root, "anomaly_history", "job_runs"), start=start)
