@@ -65,3 +65,19 @@ def test_a_stopped_rebuild_leaves_the_earlier_table(spark, tmp_path):
     table.make_current(first)
     spark.range(9).write.parquet(table.new())
     assert spark.read.parquet(table.current()).count() == 3
+
+
+def test_sales_booked_twice_by_hand(spark):
+    """One invoice of two lines that the ledger holds as one row, and a sale that three systems share."""
+    line = "line_id long, invoice_no string, company_code int, date_key int, invoice_type int, sale_type int, net_amount decimal(24,4)"
+    day = 14040105
+    main = [(1, "a", 7, day, 2, 2, D(60)), (1, "a", 7, day, 2, 2, D(60)), (2, "a", 7, day, 2, 2, D("40.3")), (3, "b", 7, day, 2, 2, D(500)), (4, "c", 7, day, 3, 2, D(30)), (5, "d", 7, day, 2, 1, D(30))]
+    subsidiary = [(9, "b", 7, day, 2, 2, D(500)), (8, "e", 8, day, 2, 2, D(100))]
+    ledger = spark.createDataFrame(
+        [(1, "JameMali", 7, str(day), None, "100", None), (2, "JameMali", 7, str(day), None, "30", None), (3, "Other", 7, str(day), None, "500", None)],
+        "row_no long, table_info string, company_code int, main_date string, currency_desc string, net_amount string, real_amount string")
+    sheet = spark.createDataFrame(
+        [(1, 7, day, 2, None, 500.0, None), (2, 7, day, 2, None, 500.0, None)],
+        "row_no long, company_code int, main_date int, flag_in_out int, currency_desc string, amount_net double, real_amount double")
+    got = causes.double_booked_sales(spark.createDataFrame(main, line), spark.createDataFrame(subsidiary, line), ledger, sheet).collect()
+    assert {tuple(r) for r in got} == {(7, day, 100, 1, 0, 1, 0, 100), (7, day, 500, 1, 1, 0, 2, 1000)}

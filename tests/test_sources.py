@@ -3,6 +3,8 @@ from __future__ import annotations
 import zipfile
 from pathlib import Path
 
+import pytest
+
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from sparkrecon.sources.files import read_snapshots, snapshot_row_counts, write_csv, write_snapshot
@@ -127,3 +129,29 @@ def test_a_folder_of_export_files_becomes_one_table(spark, tmp_path: Path):
     }
     rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert [(r.row_no, r.field, r.raw_text) for r in rejected] == [(2, "net_amount", "n/a")]
+
+
+def test_files_are_read_by_header_whatever_else_they_hold(spark, tmp_path: Path):
+    """Made-up files with further columns, some of them before the known ones."""
+    from sparkrecon.sources.files import read_delimited
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()), StructField("amount", StringType())])
+    (tmp_path / "a.csv").write_text('id,branch,"note, old",name,amount\n1,x,"p, q",one,"1,5"\n2,,,,7\n')
+    (tmp_path / "b.csv").write_text("amount,name,id\n3,three,3\n")
+    (tmp_path / "c.csv").write_text("amount,a,b,c,d,e,f,name,g,id,h\n4,,,,,,,four,,4\n")
+    (tmp_path / "empty.csv").write_text("")
+    got = {tuple(r) for r in read_delimited(spark, str(tmp_path), schema).collect()}
+    assert got == {(1, "one", "1,5"), (2, None, "7"), (3, "three", "3"), (4, "four", "4")}
+
+
+@pytest.mark.parametrize("text, lacking", [("id,title,amount\n1,one,5\n", "name"), ("1,one,5\n2,two,6\n", "id, name, amount")])
+def test_files_without_a_full_header_are_reported(spark, tmp_path: Path, text, lacking):
+    from sparkrecon.sources.files import read_delimited
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    schema = StructType([StructField(n, StringType()) for n in ("id", "name", "amount")])
+    (tmp_path / "good.csv").write_text("id,name,amount\n1,one,5\n")
+    (tmp_path / "bad.csv").write_text(text)
+    with pytest.raises(Exception, match=f"no header with the columns {lacking} in .*bad.csv"):
+        read_delimited(spark, str(tmp_path), schema).collect()
