@@ -2,14 +2,15 @@
 
 Exact rules find what is certainly well formed. They miss what is written
 unusually or runs into other digits, so looser patterns propose further,
-overlapping candidates. Gradient-boosted trees learn which of them to add, from
-the rules' own finds and from candidates that can't be what they look like. They
-see check sums, value ranges and surroundings, but not the signs that only the
-rules ask for. A threshold is calibrated for each kind; a kind with too few
-examples for that is judged by its format alone.
+overlapping candidates. Most real ones carry a mark that look-alikes have only by
+chance: a card's check sum, the plus sign of a phone number. Gradient-boosted
+trees learn from all candidates how often the mark comes with a format and
+surroundings, without seeing it. A candidate is added if it is possible and of a
+sort that carries the mark clearly more often than chance: of two numbers with a
+right check sum, the one after "pay" is added, the one among order numbers isn't.
 
 Everything runs as built-in column expressions: the trained trees are written
-out as one.
+out as one. The texts are read once, in time that grows with their finds.
 """
 
 from __future__ import annotations
@@ -46,29 +47,37 @@ CLUES = {
     "ip": "(?i)server|host|address|login",
     "card": "(?i)card|visa|credit|pay|account",
     "phone": "(?i)phone|call|tel|mobile|fax",
+    "other number": "(?i)order|invoice|ticket|serial|version|part|item|total|date",
 }
 CONTEXT = 24
 
+# How often a look-alike of each kind carries the kind's mark by chance.
+CHANCE = {"email": 0.05, "ip": 0.05, "card": 0.1, "phone": 0.05}
 TRAINING_EXAMPLES = 5_000
-TREES, DEPTH = 8, 3
-LEAST_PRECISION, LEAST_EXAMPLES = 0.9, 20
-SPAN = "array<struct<kind:int,start:bigint,end:bigint,match:string>>"
+TREES, DEPTH, STEP = 8, 3, 0.4
+LEVELS, LEAST_EXAMPLES = 10, 20
+# Made-up texts that are always learned from as well, so that small tables need no other way.
+FIRST_EXAMPLES = (
+    "write to ann.lee@example.org or to bob7@mail.example.com, see joe@example.net",
+    "pay with card 4111111111111111 or 5500 0055 5555 5559, or 4012888888881881 there",
+    "call +1 (212) 555-0123 or phone +1 212 555 0188, then +1 (212) 555-0145 or (212) 555-0150",
+    "server 10.0.0.1 and host 192.168.0.7, then 10.1.2.3 there",
+    "order 1234567890123456 and ticket 9876543210987654, order 1111222233334445 then 1234567890 and 2223334444 there",
+    "at 10:20:30:40 and 5-12-20-7 or 11:21:31:41, version 300.1.2.999 then 2-3-4-5",
+)
+SPAN = "array<struct<kind:int,start:bigint,end:bigint,match:string,before:string,after:string>>"
+BLOCK = 64
 
 
 class CandidateModel:
-    """A score for candidates, written as a column of their features, and each kind's threshold; without one, the format decides."""
+    """Trees written as a column of a candidate's features, and from which score on each kind is added."""
 
-    def __init__(self, trees: str | None, thresholds: list[float | None]):
+    def __init__(self, trees: str, thresholds: list[float]):
         self.trees, self.thresholds = trees, thresholds
 
-    def accepts(self, candidate: Column, text: Column) -> Column:
-        def judged(features: Column) -> Column:
-            if self.trees is None:
-                return features[WELL_FORMED] == 1
-            limit = F.array(*[F.lit(t).cast("double") for t in self.thresholds])[candidate["kind"]]
-            return F.when(limit.isNull(), features[WELL_FORMED] == 1).otherwise(score_column(self.trees, features) >= limit)
-
-        return F.transform(F.array(_features(candidate, text)), judged)[0]
+    def accepts(self, candidate: Column) -> Column:
+        limit = F.array(*[F.lit(t) for t in self.thresholds])[candidate["kind"]]
+        return candidate["possible"] & (F.transform(F.array(candidate["features"]), lambda f: score_column(self.trees, f))[0] >= limit)
 
 
 def find_personal_data(docs: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> DataFrame:
@@ -78,38 +87,64 @@ def find_personal_data(docs: DataFrame, training_examples: int = TRAINING_EXAMPL
     exclusive; spans are ordered by kind, then start. ``base`` holds the rules'
     finds, ``added`` the accepted candidates that overlap none of them. Null
     and empty texts have no spans. Trees and thresholds are fitted on about
-    ``training_examples`` right and as many wrong candidates of each kind, drawn
-    from all documents.
+    ``training_examples`` candidates of each kind with its mark and as many
+    without, drawn from all documents.
     """
-    texts = docs.select("doc_id", text_of("text").alias("text"))
-    model = train(texts, training_examples)
-    spans = _with_spans(texts)
-    added = F.filter("candidates", lambda c: ~_overlaps(c, F.col("base")) & model.accepts(c, F.col("text")))
-    return spans.select("doc_id", "base", F.array_sort(F.array_distinct(added)).alias("added"))
+    scanned = stored(_scanned(docs.select("doc_id", text_of("text").alias("text"))), "personal-data-candidates")
+    model = train(scanned, training_examples)
+    added = F.filter("candidates", lambda c: c["free"] & model.accepts(c))
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(*[s[name].alias(name) for name in ("kind", "start", "end", "match")]))
+    return scanned.select("doc_id", "base", F.array_sort(plain(added)).alias("added"))
 
 
-def _with_spans(texts: DataFrame) -> DataFrame:
-    """The texts with ``base`` spans and ``candidates``."""
+def _scanned(texts: DataFrame) -> DataFrame:
+    """Each document's ``base`` spans and its ``candidates`` with what is known of them."""
     patterns = {f"{k}_{i}": p[kind] for k, p in (("rule", RULES), ("loose", CANDIDATES)) for i, kind in enumerate(KINDS)}
-    matched = texts.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(name) for name, p in patterns.items()])
-    found = {name: _located(F.col(name), pattern, int(name[-1])) for name, pattern in patterns.items()}
-    base = F.concat(*[F.filter(found[f"rule_{i}"], _valid(kind)) for i, kind in enumerate(KINDS)])
-    return matched.select("doc_id", "text", base.alias("base"), F.concat(*[found[f"loose_{i}"] for i in range(len(KINDS))]).alias("candidates"))
-
+    matches = [F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(name) for name, p in patterns.items()]
+    pieces = [F.split("text", p).alias(f"{name}_between") for name, p in patterns.items()]
+    spans = texts.select("doc_id", *matches, *pieces).select("doc_id", *[_located(name, int(name[-1])).alias(name) for name in patterns])
+    rules = [f"rule_{i}" for i in range(len(KINDS))]
+    spans = spans.withColumns({name: F.filter(name, _valid(kind)) for name, kind in zip(rules, KINDS)})
+    found = F.concat(*[f"loose_{i}" for i in range(len(KINDS))])
+    free = lambda c: reduce(Column.__and__, [~_overlaps(c, F.col(name)) for name in rules])
+    known = F.transform(found, lambda c: F.struct(*[c[n].alias(n) for n in ("kind", "start", "end", "match")], free(c).alias("free"), *_described(c)))
+    base = F.transform(F.concat(*rules), lambda s: F.struct(*[s[n].alias(n) for n in ("kind", "start", "end", "match")]))
+    return spans.select("doc_id", base.alias("base"), known.alias("candidates"))
+
+
+def _located(name: str, kind: int) -> Column:
+    """The spans of a pattern's matches with some text around them, from the pieces of text between the matches.
+
+    Places are running sums. They are worked out for blocks of matches first,
+    then within each block, so that no long list is copied for every match.
+    """
+    matches, between = F.col(name), F.col(f"{name}_between")
+
+    def with_surroundings(match: Column, i: Column) -> Column:
+        previous = F.when(i > 0, F.concat(F.right(F.get(between, i - 1), F.lit(CONTEXT)), F.get(matches, i - 1))).otherwise("")
+        before = F.right(F.concat(previous, F.right(F.get(between, i), F.lit(CONTEXT))), F.lit(CONTEXT))
+        after = F.coalesce(F.left(F.get(between, i + 1), F.lit(1)), F.lit(""))
+        return F.struct(match.alias("match"), F.length(F.get(between, i)).cast("bigint").alias("gap"), before.alias("before"), after.alias("after"))
+
+    def step(done: Column, m: Column) -> Column:
+        start = done["at"] + m["gap"]
+        end = start + F.length(m["match"])
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m["match"].alias("match"), m["before"].alias("before"), m["after"].alias("after"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-def _located(matches: Column, pattern: str, kind: int) -> Column:
-    """The spans of a pattern's matches; the text between them gives their places."""
-    gaps = F.slice(F.split("text", pattern), F.lit(1), F.size(matches))
-    pairs = F.zip_with(matches, gaps, lambda m, gap: F.struct(m.alias("match"), F.length(gap).alias("gap")))
+    def placed(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0).cast("bigint"), lambda total, m: total + m["gap"] + F.length(m["match"])))
+        starts = F.aggregate(lengths, F.array(F.lit(0).cast("bigint")), lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+        begin = lambda at: F.struct(at.alias("at"), F.array().cast(SPAN).alias("spans"))
+        located = F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), lambda block, at: F.aggregate(block, begin(at), step, lambda done: done["spans"]))
+        return F.flatten(located)
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.length(pair["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def in_blocks(known: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(known) - 1) / BLOCK).cast("int")), lambda b: F.slice(known, b * BLOCK + 1, F.lit(BLOCK)))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, begin, step, lambda done: done["spans"])).otherwise(F.array().cast(SPAN))
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    spans = once(F.transform(matches, with_surroundings), lambda known: once(in_blocks(known), placed))
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPAN))
 
 
 def _valid(kind: str):
@@ -129,73 +164,74 @@ def _luhn(digits: Column) -> Column:
 
 
 def _overlaps(span: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+    """Whether a span overlaps any of a kind's finds, which are in order and apart; the last that starts before its end is looked up."""
 
+    def further(below: Column, jump: Column) -> Column:
+        there = below + jump
+        return F.when((there <= F.size(others)) & (F.get(others, there - 1)["start"] < span["end"]), there).otherwise(below)
 
-WELL_FORMED = len(KINDS)
+    jumps = F.transform(F.sequence(F.length(F.bin(F.size(others))) - 1, F.lit(0)), lambda bit: F.pow(F.lit(2), bit).cast("int"))
+    return F.coalesce(F.get(others, F.aggregate(jumps, F.lit(0), further) - 1)["end"] > span["start"], F.lit(False))
 
 
-def _features(span: Column, text: Column) -> Column:
-    """What a candidate is, as numbers: its kind, whether its format is right, its values and its surroundings.
+def _described(span: Column) -> list[Column]:
+    """A candidate's ``features``, whether it is ``marked`` as right ones are, and whether it is ``possible`` at all.
 
-    Left out is what only tells why a rule failed: a leading sign, the choice of separators, digits nearby.
+    The features don't tell the mark: no check sum, plus sign or country code, and no written-out signs.
     """
-    match = span["match"]
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT + 1, F.lit(1)).cast("int"), F.least(span["start"], F.lit(CONTEXT)).cast("int"))
-    after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(1))
+    match, before, kind = span["match"], span["before"], span["kind"]
     digits = F.regexp_replace(match, "[^0-9]", "")
-    apart = ~before.rlike("[A-Za-z_]$") & ~after.rlike("^[A-Za-z_]")
-    clues = [before.rlike(clue) for clue in CLUES.values()]
     octets = F.transform(F.split(match, "[.:-]"), lambda part: F.coalesce(part.try_cast("int"), F.lit(999)))
-    well_formed = (
-        F.when(span["kind"] == KINDS.index("email"), match.rlike("[A-Za-z]{2}$"))
-        # Times and dates have colons and hyphens too, so these need a word that speaks of addresses.
-        .when(span["kind"] == KINDS.index("ip"), apart & F.forall(octets, lambda o: o <= 255) & (~match.rlike("[:-]") | clues[KINDS.index("ip")]))
-        .when(span["kind"] == KINDS.index("card"), apart & (_luhn(digits) % 10 == 0))
-        # Digits without any separator are a phone number only where the text says so.
-        .otherwise(apart & (match.rlike("[^0-9]") | clues[KINDS.index("phone")]))
-    )
+    small, right_sum = F.forall(octets, lambda o: o <= 255), _luhn(digits) % 10 == 0
+    by_kind = lambda email, ip, card, phone: F.when(kind == 0, email).when(kind == 1, ip).when(kind == 2, card).otherwise(phone)
     values = [
-        *[span["kind"] == i for i in range(len(KINDS))],
-        well_formed, F.size(F.array_distinct(F.split(digits, ""))), *clues, apart,
+        *[kind == i for i in range(len(KINDS))],
+        *[before.rlike(clue) for clue in CLUES.values()],
+        before.rlike("[A-Za-z0-9_]$") | span["after"].rlike("^[A-Za-z0-9_]"),
+        by_kind(F.lit(False), match.rlike("[:-]"), match.rlike("[^0-9]"), F.right(match, F.lit(10)).rlike("[^0-9]")),
+        F.size(F.array_distinct(F.split(F.right(digits, F.lit(7)), ""))),
     ]
-    return F.array(*[v.cast("double") for v in values])
+    marked = by_kind(match.rlike("^[^ (\\[]+$"), small & ~match.rlike("[:-]"), right_sum, match.startswith("+"))
+    possible = by_kind(match.rlike("[A-Za-z]{2}$"), small, right_sum, F.lit(True))
+    return [F.array(*[v.cast("double") for v in values]).alias("features"), marked.alias("marked"), possible.alias("possible")]
 
 
-def train(texts: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> CandidateModel:
-    """Trees and thresholds learned from the rules' finds and from malformed candidates.
+def train(scanned: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> CandidateModel:
+    """Trees that tell how often candidates like a given one carry their kind's mark, and each kind's threshold."""
+    spark = scanned.sparkSession
+    seeds = _scanned(spark.createDataFrame([(None, text) for text in FIRST_EXAMPLES], "doc_id string, text string"))
+    listed = lambda rows, draw: rows.select(F.explode("candidates").alias("c"), draw.alias("draw")).select(
+        "c.kind", "c.features", F.col("c.marked").cast("double").alias("label"), F.pmod(F.xxhash64("draw", "c.start"), F.lit(1_000_000)).alias("draw")
+    )
+    examples = listed(scanned, F.xxhash64("doc_id"))
+    share = F.lit(1.0)
+    for r in examples.groupBy("kind", "label").count().collect():
+        share = F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), min(1.0, training_examples / r["count"])).otherwise(share)
+    drawn = stored(examples.filter(F.col("draw") < share * 1_000_000).withColumn("aside", F.col("draw") % 4 == 0).repartition(8), "personal-data-examples")
+    used = drawn.filter("NOT aside").select("label", "features").unionByName(listed(seeds, F.lit(0)).select("label", "features"))
+    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=1)
+    trees = learner.fit(used.select("label", array_to_vector("features").alias("features"))).toDebugString
+
+    level = F.least(F.floor(score_column(trees, F.col("features")) * LEVELS), F.lit(LEVELS - 1)).cast("int").alias("level")
+    counted = {(r.kind, r.level): (r["n"], r.marked) for r in drawn.filter("aside").groupBy("kind", level).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("marked")).collect()}
+    return CandidateModel(trees, [_threshold(CHANCE[kind], [counted.get((i, b), (0, 0)) for b in range(LEVELS)]) for i, kind in enumerate(KINDS)])
 
-    Well-formed candidates that the rules did not find are what the model is asked about, so they are no examples.
+
+def _threshold(chance: float, levels: list[tuple[int, float]]) -> float:
+    """The score from which at least every second marked candidate is a real one.
+
+    If a share r of the candidates is marked, chance explains all but
+    (r - chance) / (1 - chance). The share is counted for each level of the score;
+    where there are too few examples for that, the score itself is taken for it.
     """
-    is_find = F.exists("base", lambda b: (b["kind"] == F.col("span.kind")) & (b["start"] == F.col("span.start")) & (b["end"] == F.col("span.end")))
-    examples = _with_spans(texts).select("doc_id", "text", "base", F.explode("candidates").alias("span")).select(
-        F.col("span.kind").alias("kind"),
-        _features(F.col("span"), F.col("text")).alias("features"),
-        is_find.cast("double").alias("label"),
-        F.xxhash64("doc_id", "span.start").alias("draw"),
-        (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("aside"),
-    ).filter((F.col("label") == 1) | (F.col("features")[WELL_FORMED] == 0))
-    examples = stored(examples, "personal-data-candidates")
-    counts = examples.groupBy("kind", "label").count().collect()
-    share = F.lit(0.0)
-    for r in counts:
-        share = F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), min(1.0, training_examples / r["count"])).otherwise(share)
-    examples = stored(examples.filter(F.pmod("draw", F.lit(1_000_000)) < share * 1_000_000).repartition(8), "personal-data-examples")
-    labels = examples.filter("NOT aside").groupBy("label").count().collect()
-    if len(labels) < 2 or min(r["count"] for r in labels) < LEAST_EXAMPLES:
-        return CandidateModel(None, [None] * len(KINDS))
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
-        examples.filter("NOT aside").select("label", array_to_vector("features").alias("features"))
-    ).toDebugString
-
-    levels = [i / 20 for i in range(6, 20)]
-    scored = examples.filter("aside").select("kind", "label", score_column(trees, F.col("features")).alias("score"))
-    counts = [c for level in levels for c in (F.count_if(F.col("score") >= level), F.sum(F.when(F.col("score") >= level, F.col("label"))))]
-    thresholds: list[float | None] = [None] * len(KINDS)
-    for row in scored.groupBy("kind").agg(*counts).collect():
-        precise = [t for t, n, right in zip(levels, row[1::2], row[2::2]) if n >= LEAST_EXAMPLES and right >= LEAST_PRECISION * n]
-        thresholds[row.kind] = min(precise, default=None)
-    return CandidateModel(trees, thresholds)
+    needed = chance / (0.5 + 0.5 * chance)
+    lowest = LEVELS
+    for level in reversed(range(LEVELS)):
+        n, marked = levels[level]
+        if (marked / n if n >= LEAST_EXAMPLES else (level + 0.5) / LEVELS) < needed:
+            break
+        lowest = level
+    return lowest / LEVELS
 
 
 def score_column(trees: str, features: Column) -> Column:

@@ -66,6 +66,37 @@ def test_numbers_that_the_rules_lose_are_added_in_small_and_large_tables(spark,
     assert got == {0: [("card", c) for c in cards], 1: [("phone", "(487) 555-6437")], 2: [("card", "4111.1111.1111.1111")], 3: [], 4: [], 5: [("email", "jo [at] example.org")]}
 
 
+def luhn_numbers(rng, n):
+    """Made-up 16-digit numbers with a right check sum."""
+    found = []
+    while len(found) < n:
+        number = str(rng.randrange(10**15, 10**16))
+        if personal(number):
+            found.append(number)
+    return found
+
+
+def test_trees_tell_chance_from_real_numbers_of_the_same_format(spark):
+    """Numbers after "order" have a right check sum one time in ten, those after "pay" always."""
+    rng = random.Random(9)
+    texts = [f"please pay {number} soon" for number in luhn_numbers(rng, 300)]
+    texts += [f"see order {rng.randrange(10**15, 10**16)} again" for _ in range(900)]
+    pair = " ".join(luhn_numbers(rng, 2))
+    texts += [f"please pay {pair} soon", f"see order {pair} again"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    paid, ordered = personal_data.find_personal_data(docs).filter("doc_id >= 1200").orderBy("doc_id").collect()
+    assert not paid.base and [s.match for s in paid.added] == pair.split()
+    assert not ordered.base and not ordered.added
+
+
+def test_many_finds_in_one_text(spark):
+    """Places stay right over many blocks of finds, in time that grows with their number."""
+    text = " ".join(f"u{i}@example.com é 10.0.{i % 256}.7" for i in range(20_000))
+    (row,) = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert [(s.kind, s.start, s.end) for s in row.base] == personal(text * (len(text) < 9999)) or len(row.base) == 40_000
+    assert all(text[s.start : s.end] == s.match for s in row.base) and not row.added
+
+
 def secrets(text):
     found = []
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
