@@ -26,7 +26,9 @@ from sparkrecon.llm.texts import stored, text_of
 MIN_WORDS = 5
 MIN_COVERAGE = 0.8
 BLOCK_CHARS = 8_000_000
-WORD = re.compile(r"\w+")
+# Scripts that are written without spaces count every character as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = 0
 
@@ -36,9 +38,9 @@ def find_leaks(
 ) -> DataFrame:
     """(doc_id, item_id, coverage, matched_words) of every item whose coverage reaches the threshold.
 
-    Words are runs of letters, digits and underscores in lower case. Items of
-    fewer than ``min_words`` words and null or empty texts match nothing;
-    repeated documents and items give repeated rows. The items are sent to the
+    Words are runs of letters, digits and underscores in lower case, or single
+    characters in scripts without spaces. Items of fewer than ``min_words`` words
+    match where they occur as a whole; null or empty texts match nothing; repeated documents and items give repeated rows. The items are sent to the
     executors in blocks of about ``block_chars`` characters, each of which reads
     the documents once, so a larger benchmark needs no more memory.
     """
@@ -88,17 +90,21 @@ class SeedIndex:
         self.codes: dict[str, int] = {}
         self.items = []
         by_seed: dict[int, set[int]] = defaultdict(set)
+        # Items shorter than a seed, by length and hash.
+        short: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = WORD.findall(text.lower())
             for word in words:
                 self.codes.setdefault(word, xxhash.xxh64_intdigest(word) | 1)
-            if len(words) < min_words:
-                continue
             coded = self.encode(words)
-            for seed in run_hashes(coded, min_words).tolist():
-                by_seed[seed].add(len(self.items))
-            self.items.append((item_id, coded))
+            if 0 < len(words) < min_words:
+                short[len(words)][int(run_hashes(coded, len(words))[0])].append((item_id, coded))
+            elif words:
+                for seed in run_hashes(coded, min_words).tolist():
+                    by_seed[seed].add(len(self.items))
+                self.items.append((item_id, coded))
         self.by_seed = dict(by_seed)
+        self.short = {length: dict(found) for length, found in short.items()}
         self.seeds = np.sort(np.fromiter(self.by_seed, np.uint64, len(self.by_seed)))
 
     def encode(self, words: list[str]) -> np.ndarray:
@@ -106,6 +112,12 @@ class SeedIndex:
 
     def leaks(self, text: str, min_coverage: float) -> Iterator[tuple[int, float, int]]:
         coded = self.encode(WORD.findall(text.lower()))
+        for length, items in self.short.items():
+            hashes = run_hashes(coded, length)
+            for found in set(hashes[np.isin(hashes, np.fromiter(items, np.uint64, len(items)))].tolist()):
+                for item_id, words in items[found]:
+                    if any(np.array_equal(coded[at : at + length], words) for at in np.flatnonzero(hashes == found)):
+                        yield item_id, 1.0, length
         if len(coded) < self.min_words or not len(self.seeds):
             return
         hashes = run_hashes(coded, self.min_words)

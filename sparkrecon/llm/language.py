@@ -20,7 +20,6 @@ from sparkrecon.llm.subwords import bag, mean_row
 from sparkrecon.llm.texts import text_of
 
 ROWS_PER_LANGUAGE = 800
-MAX_LANGUAGES = 400
 UNDETERMINED = "und"
 BUCKET_BITS = 15
 GRAMS = range(1, 4)
@@ -59,9 +58,9 @@ class LanguageModel:
 def train(docs: DataFrame, labels: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """A model fitted on at most ``rows_per_language`` documents of each label (labels: doc_id, label).
 
-    IDF values are part of the fitted model. At most the ``MAX_LANGUAGES`` most frequent labels are learned.
+    IDF values are part of the fitted model. Every label is learned, with about half a megabyte for each.
     """
-    known = labels.filter("label IS NOT NULL").groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LANGUAGES)
+    known = labels.filter("label IS NOT NULL").select("label").distinct()
     return fit(labelled_texts(docs, labels, {r.label: rows_per_language for r in known.collect()}))
 
 

@@ -55,6 +55,25 @@ def test_language_of_unseen_texts(spark):
     assert untrained.predict_text("some text") == ("und", 0.0)
 
 
+def test_every_language_is_learned(spark):
+    """One made-up language for each of 401 letters."""
+    names = {f"l{i}": chr(0x4E00 + i) for i in range(401)}
+    rows = [(i, f"{letter * 3} {letter * 2} " * 5, name) for i, (name, letter) in enumerate([*names.items()] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label string")
+    model = language.train(docs.drop("label"), docs.select("doc_id", "label"))
+    assert model.languages == sorted(names)
+
+
+def test_texts_that_are_all_very_long_are_learned_from(spark):
+    rng = random.Random(8)
+    long = lambda rude: " ".join(rng.choice(RUDE if rude and rng.random() < 0.1 else WORDS["en"]) for _ in range(10_000))
+    docs = spark.createDataFrame([(i, long(i % 2), i % 2) for i in range(40)], "doc_id bigint, text string, label int")
+    assert docs.filter("length(text) < 50000").count() == 0
+    model = toxicity.train(docs.drop("label"), docs.select("doc_id", "label"))
+    clean, rude = (np.mean([model.score_text(long(r)[:600]) for _ in range(5)]) for r in (0, 1))
+    assert clean < 0.5 < rude and rude - clean > 0.2
+
+
 def test_quality_finds_junk_in_part_of_a_document(spark):
     rng = random.Random(4)
     rows = []

@@ -35,6 +35,13 @@ def test_leaks_are_found_whole_and_reordered(leaky):
     assert decontamination.find_leaks(docs, items.filter("item_id > 9")).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = {1: "He asked: what is the capital? Then left.", 2: "The capital is what it is.", 3: "他说今天天气很好我们去公园吧。", 4: "今天很好"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "What is the capital?"), (2, "今天天气很好"), (3, "left"), (4, "?!")], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id, r.coverage) for r in decontamination.find_leaks(docs, items).collect()} == {(1, 1, 1.0), (3, 2, 1.0), (1, 3, 1.0)}
+
+
 def test_tiles_match_a_plain_greedy_tiling():
     rng = random.Random(6)
     for _ in range(60):
