@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkrecon.llm.texts import text_of
 
 MAX_CHARS = 50_000
+SHARES = 256
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, rows_by_label: dict, max_chars: int = MAX_CHARS) -> list[tuple[str, object]]:
@@ -21,9 +22,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, rows_by_label: dict, max_
     if not rows_by_label:
         return []
     limits = F.create_map(*[F.lit(x) for pair in rows_by_label.items() for x in pair])
-    in_order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    named = labels.filter(F.col("doc_id").isNotNull() & F.col("label").isin(list(rows_by_label)))
-    chosen = named.withColumn("place", F.row_number().over(in_order)).filter(F.col("place") <= max(rows_by_label.values()))
+    most, drawn = max(rows_by_label.values()), F.xxhash64("doc_id")
+    chosen = labels.filter(F.col("doc_id").isNotNull() & F.col("label").isin(list(rows_by_label))).withColumn("share", F.pmod(drawn, F.lit(SHARES)))
+    # Frequent labels are cut down share by share first, so that no task has to order all of one.
+    for group in (["label", "share"], ["label"]):
+        in_order = Window.partitionBy(*group).orderBy(drawn, "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(in_order)).filter(F.col("place") <= most)
     chosen = chosen.filter(F.col("place") <= F.try_element_at(limits, F.col("label"))).select("doc_id", "label")
     text = text_of("text")
     spare = F.greatest(F.length(text) - max_chars, F.lit(0))
