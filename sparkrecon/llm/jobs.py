@@ -27,7 +27,7 @@ from sparkrecon.llm import (
 )
 from sparkrecon.session import work_folder
 from sparkrecon.sources.tables import read_table
-from sparkrecon.streaming.jobs import table_stream
+from sparkrecon.streaming.streams import table_stream
 
 AUDIT_BATCHES = 4
 
