@@ -33,34 +33,47 @@ def drop_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     Words are runs of characters other than ASCII blanks. Windows are judged on
     the documents as given, not on what is left of them. Null and empty texts
     have no words. Documents without a doc_id are left whole and remove nothing
-    elsewhere; rows that repeat a doc_id must repeat its text.
+    elsewhere. A doc_id may be of any type with an order; rows that share one are
+    judged each by its own text, and remove nothing from one another.
     """
-    texts = docs.select("doc_id", text_bytes("text").alias("text"))
-    spans = stored(texts.filter("doc_id IS NOT NULL").mapInArrow(_anchored(window_words), ANCHORED), "anchored-spans")
+    key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
+    texts = _versions(docs)
+    spans = texts.filter("doc_id IS NOT NULL").mapInArrow(_anchored(window_words), f"{key}, {ANCHORED}")
+    spans = stored(spans, "anchored-spans")
     groups = spans.groupBy("anchor", "body").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     groups = stored(groups, "anchored-groups")
 
     # The same surroundings in a later document: every window of the span comes again.
     repeated = groups.filter("last_id > first_id").drop("last_id")
-    whole = spans.join(repeated, ["anchor", "body"]).filter("doc_id > first_id").select("doc_id", "start", "windows")
+    whole = spans.join(repeated, ["anchor", "body"]).filter("doc_id > first_id")
+    whole = whole.select("doc_id", "version", "start", "windows")
 
     # Different surroundings of one anchor: the first document of each is compared window by window, wherever it holds them.
     shared = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     first = groups.join(shared, "anchor").select("anchor", "body", F.col("first_id").alias("doc_id"))
     open_spans = spans.join(first, ["doc_id", "anchor", "body"])
-    asked = open_spans.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("spans"))
-    windows = texts.join(asked, "doc_id").mapInArrow(_windows(window_words), WINDOWS)
+    asked = open_spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("spans"))
+    windows = texts.join(asked, ["doc_id", "version"]).mapInArrow(_windows(window_words), f"{key}, {WINDOWS}")
     windows = stored(windows, "windows")
     earliest = windows.groupBy("anchor", "body").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     earliest = earliest.filter("last_id > first_id").drop("last_id")
-    single = windows.join(earliest, ["anchor", "body"]).filter("doc_id > first_id").select("doc_id", "start", F.lit(1).alias("windows"))
+    single = windows.join(earliest, ["anchor", "body"]).filter("doc_id > first_id")
+    single = single.select("doc_id", "version", "start", F.lit(1).alias("windows"))
 
-    removed = whole.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("removed"))
-    return texts.join(removed, "doc_id", "left").mapInArrow(_cleaned(window_words), "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    removed = whole.unionByName(single).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "windows")).alias("removed"))
+    cleaned = texts.join(removed, ["doc_id", "version"], "left")
+    return cleaned.mapInArrow(_cleaned(window_words), f"{key}, n_words bigint, n_removed bigint, kept_text string")
 
 
-ANCHORED = "doc_id bigint, anchor bigint, body bigint, start int, windows int"
-WINDOWS = "doc_id bigint, anchor bigint, body bigint, start int"
+ANCHORED = "version bigint, anchor bigint, body bigint, start int, windows int"
+WINDOWS = "version bigint, anchor bigint, body bigint, start int"
+
+
+def _versions(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, text): the version tells texts of one doc_id apart and is 0 where no other row has the doc_id."""
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id", F.lit(True).alias("repeated"))
+    texts = docs.select("doc_id", text_bytes("text").alias("text")).join(stored(repeated, "repeated-ids"), "doc_id", "left")
+    return texts.select("doc_id", F.when(F.col("repeated"), F.xxhash64("text")).otherwise(0).alias("version"), "text")
 
 
 class RunHashes:
@@ -96,11 +109,11 @@ def anchored_spans(words: list[bytes], window_words: int) -> tuple[np.ndarray, .
 def _anchored(window_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchored_spans(text.split(), window_words) for text in batch.column(1).to_pylist()]
+            found = [anchored_spans(text.split(), window_words) for text in batch.column(2).to_pylist()]
             if found:
-                owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                columns = [batch.column(0).take(pa.array(owner)), *(pa.array(np.concatenate(c)) for c in zip(*found))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "anchor", "body", "start", "windows"])
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+                columns = [*(c.take(owner) for c in batch.columns[:2]), *(pa.array(np.concatenate(c)) for c in zip(*found))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "anchor", "body", "start", "windows"])
 
     return of
 
@@ -108,12 +121,14 @@ def _anchored(window_words: int):
 def _windows(window_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, (text, spans) in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]))):
                 hashes = RunHashes(text.split())
                 anchors, starts, windows = (np.array([s[k] for s in spans]) for k in ("anchor", "start", "windows"))
                 each = np.repeat(starts - np.cumsum(np.r_[0, windows[:-1]]), windows) + np.arange(windows.sum())
-                columns = [np.full(len(each), doc_id), np.repeat(anchors, windows), hashes.of(each, window_words).view(np.int64), each.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "body", "start"])
+                owner = pa.array(np.full(len(each), row))
+                columns = [np.repeat(anchors, windows), hashes.of(each, window_words).view(np.int64), each.astype(np.int32)]
+                columns = [*(c.take(owner) for c in batch.columns[:2]), *map(pa.array, columns)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "anchor", "body", "start"])
 
     return of
 
@@ -122,7 +137,7 @@ def _cleaned(window_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals, removed, kept = [], [], []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, spans in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 words = text.split()
                 gone = covered(len(words), [(s["start"], s["start"] + s["windows"] + window_words - 1) for s in spans or ()])
                 totals.append(len(words))
