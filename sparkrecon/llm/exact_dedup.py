@@ -1,25 +1,22 @@
 """Exact duplicates found by sorting the corpus by content.
 
 Texts are equal when they are identical after all ASCII blanks are deleted.
-Splitters taken from a sample of the texts cut the sorted order into buckets;
-each bucket is sorted on its own (spilling to disk if need be), which places
-equal texts next to each other, and every text is compared in full with its
-neighbour. A stretch of the order that holds so many copies that one bucket
-could not carry it is dealt over several parts by document id, and the parts'
-winners are compared afterwards.
+Spark's range partitioning samples the texts' beginnings for splitters and cuts
+the sorted order into partitions; each is sorted on its own (spilling to disk if
+need be), which places equal texts next to each other, and every text is compared
+in full with its neighbour. A beginning that more texts share than one partition
+should carry is dealt over several parts by document id, and the parts' winners
+are compared afterwards.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrecon.llm.texts import stored, text_of, without_blanks
 
 PREFIX_CHARS = 64
-SAMPLED_PER_BUCKET = 40
 
 
 def label_copies(docs: DataFrame) -> DataFrame:
@@ -40,24 +37,27 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
 def _ranked(docs: DataFrame, carried) -> DataFrame:
     text = text_of("text")
-    splitters = _splitters(docs.select(_prefix(text).alias("prefix")))
-    shares = {p: n + 1 for p, n in Counter(splitters).items() if n > 1}
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = _crowded(docs.select(F.xxhash64(_prefix(text)).alias("beginning")), partitions)
     placed = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"),
         F.struct((-F.length(text)).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id")).alias("rank"),
         without_blanks(text).alias("body"),
         _prefix(text).alias("prefix"),
-    ).withColumn("parts", _parts(shares))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("rank.id"), F.col("parts"))).withColumn("bucket", _bucket(splitters))
+    ).withColumn("beginning", F.xxhash64("prefix"))
+    # There are fewer crowded beginnings than partitions, so their table is small.
+    placed = placed.join(F.broadcast(crowded), "beginning", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("rank.id"), F.col("parts")))
+    placed = placed.repartitionByRange("prefix", "part")
 
-    by_content = Window.partitionBy("bucket", "part").orderBy("body", "rank")
+    by_content = Window.partitionBy("prefix", "part").orderBy("body", "rank")
     changes = ~F.col("body").eqNullSafe(F.lag("body").over(by_content))
     runs = placed.withColumn("starts", changes.cast("int")).withColumn(
         "run", F.sum("starts").over(by_content.rowsBetween(Window.unboundedPreceding, 0))
     )
-    run = Window.partitionBy("bucket", "part", "run")
+    run = Window.partitionBy("prefix", "part", "run")
     ranked = runs.select(
-        "row", "rank", "parts", "bucket", "part", "run", "starts", F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256")
+        "row", "rank", "parts", "prefix", "part", "run", "starts", F.sha2(F.col("body").cast("binary"), 256).alias("text_sha256")
     ).select(
         "row",
         "parts",
@@ -67,7 +67,7 @@ def _ranked(docs: DataFrame, carried) -> DataFrame:
         F.min("rank").over(run).alias("best"),
         F.count(F.lit(1)).over(run).alias("n"),
     )
-    if not shares:
+    if crowded.isEmpty():
         return ranked.select("row", F.col("best.id").alias("keep_id"), F.col("n").alias("group_size"), F.col("leads").alias("kept"), "text_sha256")
 
     # Copies dealt over several parts: one leader a part and text is left to compare.
@@ -91,32 +91,8 @@ def _prefix(text: Column) -> Column:
     return F.when(F.length(start) >= PREFIX_CHARS, F.substring(start, 1, PREFIX_CHARS)).otherwise(whole)
 
 
-def _splitters(prefixes: DataFrame) -> list[str]:
-    """Evenly spaced prefixes of a sample; a prefix that fills several buckets repeats."""
-    buckets = 2 * int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = buckets * SAMPLED_PER_BUCKET
-    rows = prefixes.count()
-    sample = prefixes.sample(fraction=min(1.0, wanted / max(rows, 1)), seed=11)
-    found = sorted((r.prefix for r in sample.collect()), key=str.encode)
-    return [found[i * len(found) // buckets] for i in range(1, buckets)] if found else []
-
-
-def _parts(shares: dict[str, int]) -> Column:
-    if not shares:
-        return F.lit(1)
-    table = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    return F.coalesce(F.try_element_at(table, F.col("prefix")), F.lit(1))
-
-
-def _bucket(splitters: list[str]) -> Column:
-    """How many splitters are not above the prefix, by binary search."""
-    if not splitters:
-        return F.lit(0)
-    table = F.array(*[F.lit(s) for s in splitters])
-    steps = [1 << i for i in reversed(range(len(splitters).bit_length()))]
-
-    def step(below: Column, jump: Column) -> Column:
-        there = below + jump
-        return F.when((there <= len(splitters)) & (F.try_element_at(table, there) <= F.col("prefix")), there).otherwise(below)
-
-    return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), step)
+def _crowded(beginnings: DataFrame, partitions: int) -> DataFrame:
+    """(beginning, parts) of those that more rows share than an even partition holds."""
+    even = max(beginnings.count() / partitions, 1)
+    counts = beginnings.groupBy("beginning").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > even)
+    return stored(counts.select("beginning", (F.ceil(F.col("n") / even) + 1).cast("int").alias("parts")), "crowded-beginnings")

@@ -131,6 +131,27 @@ def test_repeated_passages_match_brute_force(spark, window):
     assert got == want
 
 
+def test_passages_of_repeated_and_text_ids(spark):
+    first, second = (prose(random.Random(seed), 12, 300) for seed in (1, 2))
+    rows = [("a", first), ("a", second), ("a", second), ("b", f"{first} end"), ("b", "short"), ("c", f"{second} {first}"), (None, first)]
+    got = repeated_spans.drop_repeated_spans(spark.createDataFrame(rows, "doc_id string, text string"), 12)
+    found = sorted((r.doc_id or "", r.n_words, r.n_removed, r.kept_text) for r in got.collect())
+    whole = [("a", 12, 0, first), ("a", 12, 0, second), ("a", 12, 0, second), ("", 12, 0, first)]
+    assert found == sorted([*whole, ("b", 13, 12, "end"), ("b", 1, 0, "short"), ("c", 24, 24, "")])
+
+
+def test_copies_plan_does_not_grow_with_the_partitions(spark, copies):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    sizes = []
+    try:
+        for partitions in (4, 64):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            sizes.append(len(exact_dedup.label_copies(table(spark, copies))._jdf.queryExecution().analyzed().toString()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert abs(sizes[0] - sizes[1]) < 200
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "a")]).filter(F.lit(False))
     assert exact_dedup.label_copies(none).count() == 0
