@@ -38,7 +38,7 @@ class ToxicityModel:
         self.values, self.bias = values.astype(np.float32), bias
 
     def score(self, texts: Column) -> Column:
-        """The probability that a text is toxic; null and empty texts get the base rate."""
+        """The probability that a text is toxic; texts without a letter, null ones too, hold no words and get 0."""
 
         def of(batch: pa.Array) -> pa.Array:
             return pa.array([self.score_text(t) for t in batch.to_pylist()], pa.float64())
@@ -47,6 +47,8 @@ class ToxicityModel:
 
     def score_text(self, text: str) -> float:
         ids, shares = weighted_bag(text)
+        if not len(ids):
+            return 0.0
         return float(1 / (1 + np.exp(-np.clip(shares @ self.values[ids] + self.bias, -50, 50))))
 
 
@@ -54,10 +56,13 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     """A model fitted on at most ``training_rows`` labelled documents (labels: doc_id, label 0 or 1), up to a third of them toxic.
 
     Toxic documents are rarer among all labels than in that sample, so the bias
-    is moved by the difference in log-odds.
+    is moved by the difference in log-odds. Where no document is labelled toxic,
+    nothing is known to be, and every score is next to 0.
     """
     wanted = {1: training_rows // 3, 0: training_rows - training_rows // 3}
     examples = [(t, int(y)) for t, y in labelled_texts(docs, labels, wanted)]
+    if not any(y for _, y in examples):
+        return ToxicityModel(np.zeros(1 << BUCKET_BITS), -50.0)
     model = fit(examples)
     toxic, clean = labels.agg(F.sum((F.col("label") == 1).cast("int")), F.sum((F.col("label") == 0).cast("int"))).first()
     if toxic and clean and 0 < sum(y for _, y in examples) < len(examples):
