@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from decimal import Decimal as D
 
+from sparkrecon.operators import relational
 from sparkrecon.plans import alerts, history, quality, usd
 from sparkrecon.sources.store import HISTORY_SCHEMA
 
@@ -48,6 +49,14 @@ def test_documents_count_copies_once_and_shuffle_lines_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_more_lines_make_more_parts_for_documents(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_A_PART", 2)
+    main = spark.range(15).selectExpr("id AS line_id", "string(id) AS invoice_no", "CAST(1 AS decimal(24,4)) AS net_amount")
+    documents = quality.invoice_documents(main, main)
+    assert "invoice_no#" in (plan := documents._jdf.queryExecution().executedPlan().toString()) and ", 15), REPARTITION_BY_NUM" in plan
+    assert documents.count() == 30
+
+
 def test_company_message_lists_rows_in_order_and_matches_its_payload(spark):
     rows = spark.createDataFrame([("B <& Co", 20, 5), (None, 3, 4)], "company_name string, company_code int, difference long")
     fresh = spark.createDataFrame([(2,)], "days_stale int")
