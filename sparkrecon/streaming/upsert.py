@@ -48,7 +48,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, target: str, progress: st
         keys = [*KEY, "load_day"]
         stored = _stored(spark, target, schema).select(*keys).join(new.select(*keys), keys, "left_semi")
         new = new.join(stored, keys, "left_anti")
-    new.write.mode("append").partitionBy("load_day").parquet(target)
+    # Rebalancing gathers a day's lines in as few files as their size needs.
+    new.hint("rebalance", "load_day").write.mode("append").partitionBy("load_day").parquet(target)
     batch.agg(F.max("loaded_at").alias("max_loaded_at")).write.mode("overwrite").parquet(f"{progress}/epoch={epoch}")
 
 

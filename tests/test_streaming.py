@@ -58,6 +58,20 @@ def test_upsert_is_idempotent_and_keeps_late_lines(spark, tmp_path: Path):
     assert upsert.applied_watermark(spark, progress) == dt.datetime(2025, 4, 2)
 
 
+def test_upsert_keeps_a_days_lines_in_few_files(spark, tmp_path: Path):
+    """Small shuffles are left in parts here, as large ones are."""
+    lines = spark.range(600).selectExpr(
+        "'main' AS source", "id AS line_id", "string(id) AS invoice_no", "1 AS company_code", "14040101 AS date_key", "140401 AS year_month", "2 AS invoice_type", "2 AS sale_type",
+        "'USD' AS currency_desc", "CAST(1 AS decimal(24,4)) AS net_amount", "CAST(1 AS decimal(24,4)) AS real_amount", "timestamp_ntz'2025-01-01' + make_dt_interval(id % 3) AS loaded_at",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        upsert.apply_batch(spark, lines, str(tmp_path / "lines"), str(tmp_path / "progress"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "lines").rglob("*.parquet"))) == 3
+
+
 def test_upsert_goes_on_after_a_hard_stop(spark, tmp_path: Path):
     """A stop in the first batch leaves folders without finished files."""
     target, progress = tmp_path / "lines", tmp_path / "progress"
