@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .relational import parts_for
+
 PARTS = 4096
 SMALLEST_PART = 256
 
@@ -31,14 +33,15 @@ def compare_tables(origin: DataFrame, copy: DataFrame, key: str, parts: int = PA
     part = lambda size: F.coalesce(F.floor((F.col(key) - (low or 0)) / size), F.lit(-1))
     open_rows = sides
     while True:
-        differing = [r[0] for r in _sums(open_rows, part(width), origin.columns).take(parts)]
+        sums = _sums(open_rows, part(width), origin.columns).take(parts)
+        differing = [r.part for r in sums]
         # Where most parts differ, smaller ones would not leave out much.
         if width <= smallest_part or not differing or len(differing) > parts // 16:
             break
         open_rows, width = _within(sides, key, part(width), width, low or 0, differing), max(1, width // 16)
     if len(differing) < parts:
         open_rows = _within(sides, key, part(width), width, low or 0, differing)
-    return _by_value(open_rows, key, origin.columns)
+    return _by_value(open_rows, key, origin.columns, parts_for(sides.sparkSession, sum(r.rows for r in sums)))
 
 
 def _digest(*columns: str) -> Column:
@@ -47,11 +50,11 @@ def _digest(*columns: str) -> Column:
 
 
 def _sums(sides: DataFrame, part: Column, columns: list[str]) -> DataFrame:
-    """The parts whose rows have different checksums on the two sides."""
+    """The parts whose rows have different checksums on the two sides, and their number of rows."""
     digest, sign = _digest(*columns), F.when(F.col("_old"), 1).otherwise(-1)
     halves = [F.shiftrightunsigned(digest, 32), digest.bitwiseAND(F.lit((1 << 32) - 1))]
-    sums = sides.groupBy(part.alias("part")).agg(*[F.sum(h * sign).alias(f"s{i}") for i, h in enumerate(halves)], F.sum(sign).alias("n"))
-    return sums.where("s0 <> 0 OR s1 <> 0 OR n <> 0").select("part")
+    sums = sides.groupBy(part.alias("part")).agg(*[F.sum(h * sign).alias(f"s{i}") for i, h in enumerate(halves)], F.sum(sign).alias("n"), F.count(F.lit(1)).alias("rows"))
+    return sums.where("s0 <> 0 OR s1 <> 0 OR n <> 0").select("part", "rows")
 
 
 def _within(sides: DataFrame, key: str, part: Column, width: int, low: int, differing: list[int]) -> DataFrame:
@@ -63,7 +66,7 @@ def _within(sides: DataFrame, key: str, part: Column, width: int, low: int, diff
     return sides.where(bounds).join(F.broadcast(chosen), part == F.col("_part"), "left_semi")
 
 
-def _by_value(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def _by_value(rows: DataFrame, key: str, columns: list[str], parts: int) -> DataFrame:
     values = [c for c in columns if c != key]
     old, new = F.col("_old"), ~F.col("_old")
     hashed = rows.select(key, "_old", *[_digest(c).alias(f"_{i}") for i, c in enumerate(values)])
@@ -72,7 +75,8 @@ def _by_value(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
         for i in range(len(values))
         for agg, side, name in ((F.min, old, "a"), (F.min, new, "b"), (F.max, old, "c"), (F.max, new, "d"))
     ]
-    keys = hashed.groupBy(key).agg(F.count_if(old).alias("origin_rows"), F.count_if(new).alias("copy_rows"), *ends)
+    # A key has many sums, so its rows are brought together first: a task holds the keys of its part, not those of all it has read.
+    keys = hashed.repartition(parts, key).groupBy(key).agg(F.count_if(old).alias("origin_rows"), F.count_if(new).alias("copy_rows"), *ends)
     altered = [F.when((F.col(f"a{i}") != F.col(f"b{i}")) | (F.col(f"c{i}") != F.col(f"d{i}")), F.lit(name)) for i, name in enumerate(values)]
     names = F.nullif(F.concat_ws(",", *altered), F.lit(""))
     change = (

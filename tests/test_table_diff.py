@@ -5,7 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparkrecon.operators import relational
 from sparkrecon.operators.table_diff import compare_tables
 
 SCHEMA = "id long, a string, b string, n decimal(10,2)"
@@ -41,3 +43,11 @@ def test_empty_tables(spark, rows):
     assert found(some.limit(0), some.limit(0)) == {}
     assert found(some, some.limit(0)) == {1: ("missing", 2, 0, None)}
     assert found(some.limit(0), some) == {1: ("added", 0, 2, None)}
+
+
+def test_more_differing_rows_make_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_A_PART", 10)
+    old = spark.range(100).selectExpr("id", "id AS value")
+    changes = compare_tables(old, old.withColumn("value", F.col("value") + 1), "id")
+    assert ", 20), REPARTITION_BY_NUM" in changes._jdf.queryExecution().executedPlan().toString()
+    assert {(r.change, r.altered_columns) for r in changes.collect()} == {("altered", "value")}
