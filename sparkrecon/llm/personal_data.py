@@ -53,7 +53,6 @@ CONTEXT = 24
 
 # How often a look-alike of each kind carries the kind's mark by chance.
 CHANCE = {"email": 0.05, "ip": 0.05, "card": 0.1, "phone": 0.05}
-TRAINING_EXAMPLES = 5_000
 TREES, DEPTH, STEP = 8, 3, 0.4
 LEVELS, LEAST_EXAMPLES = 10, 20
 # Made-up texts that are always learned from as well, so that small tables need no other way.
@@ -80,18 +79,17 @@ class CandidateModel:
         return candidate["possible"] & (F.transform(F.array(candidate["features"]), lambda f: score_column(self.trees, f))[0] >= limit)
 
 
-def find_personal_data(docs: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """The documents' doc_id with ``base`` and ``added``: arrays of (kind, start, end, match).
 
     ``kind`` is a place in ``KINDS``; offsets count code points, the end is
     exclusive; spans are ordered by kind, then start. ``base`` holds the rules'
     finds, ``added`` the accepted candidates that overlap none of them. Null
-    and empty texts have no spans. Trees and thresholds are fitted on about
-    ``training_examples`` candidates of each kind with its mark and as many
-    without, drawn from all documents.
+    and empty texts have no spans. Trees and thresholds are fitted on the
+    candidates of all documents.
     """
     scanned = stored(_scanned(docs.select("doc_id", text_of("text").alias("text"))), "personal-data-candidates")
-    model = train(scanned, training_examples)
+    model = train(scanned)
     added = F.filter("candidates", lambda c: c["free"] & model.accepts(c))
     plain = lambda spans: F.transform(spans, lambda s: F.struct(*[s[name].alias(name) for name in ("kind", "start", "end", "match")]))
     return scanned.select("doc_id", "base", F.array_sort(plain(added)).alias("added"))
@@ -196,28 +194,28 @@ def _described(span: Column) -> list[Column]:
     return [F.array(*[v.cast("double") for v in values]).alias("features"), marked.alias("marked"), possible.alias("possible")]
 
 
-def train(scanned: DataFrame, training_examples: int = TRAINING_EXAMPLES) -> CandidateModel:
-    """Trees that tell how often candidates like a given one carry their kind's mark, and each kind's threshold."""
+def train(scanned: DataFrame) -> CandidateModel:
+    """Trees that tell how often candidates like a given one carry their kind's mark, and each kind's threshold.
+
+    Every candidate counts. Features have few different values, so candidates that
+    are alike are counted first and learned from as one example of that weight.
+    """
     spark = scanned.sparkSession
     seeds = _scanned(spark.createDataFrame([(None, text) for text in FIRST_EXAMPLES], "doc_id string, text string"))
-    listed = lambda rows, draw: rows.select(F.explode("candidates").alias("c"), draw.alias("draw")).select(
-        "c.kind", "c.features", F.col("c.marked").cast("double").alias("label"), F.pmod(F.xxhash64("draw", "c.start"), F.lit(1_000_000)).alias("draw")
-    )
-    examples = listed(scanned, F.xxhash64("doc_id"))
-    share = F.lit(1.0)
-    for r in examples.groupBy("kind", "label").count().collect():
-        share = F.when((F.col("kind") == r.kind) & (F.col("label") == r.label), min(1.0, training_examples / r["count"])).otherwise(share)
-    drawn = stored(examples.filter(F.col("draw") < share * 1_000_000).withColumn("aside", F.col("draw") % 4 == 0).repartition(8), "personal-data-examples")
-    used = drawn.filter("NOT aside").select("label", "features").unionByName(listed(seeds, F.lit(0)).select("label", "features"))
-    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=1)
-    trees = learner.fit(used.select("label", array_to_vector("features").alias("features"))).toDebugString
+    listed = lambda rows: rows.select(F.explode("candidates").alias("c")).select("c.kind", "c.features", F.col("c.marked").cast("double").alias("label"))
+    alike = lambda rows: listed(rows).groupBy("kind", "features", "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    counted = stored(alike(scanned), "personal-data-examples")
+    examples = counted.unionByName(alike(seeds)).select("label", "weight", array_to_vector("features").alias("features"))
+    learner = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=STEP, seed=1, weightCol="weight")
+    trees = learner.fit(examples).toDebugString
 
     level = F.least(F.floor(score_column(trees, F.col("features")) * LEVELS), F.lit(LEVELS - 1)).cast("int").alias("level")
-    counted = {(r.kind, r.level): (r["n"], r.marked) for r in drawn.filter("aside").groupBy("kind", level).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("marked")).collect()}
-    return CandidateModel(trees, [_threshold(CHANCE[kind], [counted.get((i, b), (0, 0)) for b in range(LEVELS)]) for i, kind in enumerate(KINDS)])
+    levels = counted.groupBy("kind", level).agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("marked"))
+    shares = {(r.kind, r.level): (r.n, r.marked) for r in levels.collect()}
+    return CandidateModel(trees, [_threshold(CHANCE[kind], [shares.get((i, b), (0, 0)) for b in range(LEVELS)]) for i, kind in enumerate(KINDS)])
 
 
-def _threshold(chance: float, levels: list[tuple[int, float]]) -> float:
+def _threshold(chance: float, levels: list[tuple[float, float]]) -> float:
     """The score from which at least every second marked candidate is a real one.
 
     If a share r of the candidates is marked, chance explains all but

@@ -89,6 +89,16 @@ def test_trees_tell_chance_from_real_numbers_of_the_same_format(spark):
     assert not ordered.base and not ordered.added
 
 
+def test_frequent_chance_finds_stay_rejected_in_large_tables(spark):
+    """Of 60,000 made-up order numbers in pairs, some 6,000 have a right check sum by chance."""
+    rng = random.Random(4)
+    number = lambda: rng.randrange(10**15, 10**16)
+    texts = [", ".join(f"order {number()} {number()}" for _ in range(100)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    added = personal_data.find_personal_data(docs).selectExpr("sum(size(added))").first()[0]
+    assert added < 60
+
+
 def test_many_finds_in_one_text(spark):
     """Places stay right over many blocks of finds, in time that grows with their number."""
     text = " ".join(f"u{i}@example.com é 10.0.{i % 256}.7" for i in range(20_000))
