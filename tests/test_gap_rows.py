@@ -49,6 +49,16 @@ def test_smallest_sets_match_a_full_search(monkeypatch, scale):
     assert sizes == {None, 1, 2, 3}
 
 
+def test_days_with_many_rows_are_settled_after_few_tries():
+    rng = random.Random(8)
+    amounts = [rng.randrange(1, 10**6) * 2 for _ in range(5000)]
+    found = gap_rows.Effects(amounts, [True] * 5000, -(3 * 10**6)).search(-(3 * 10**6), 0)
+    assert found and sum(times * amounts[row] for row, times in found) == -(3 * 10**6)
+    # Odd sums have no set of even amounts: a day of few rows is closed, one of many is left to several tasks.
+    assert gap_rows.Effects(amounts[:400], [True] * 400, -7).search(-7, 0) == []
+    assert gap_rows.Effects(amounts, [True] * 5000, -7).search(-7, 0) is None
+
+
 def test_every_source_and_reason_by_hand(spark):
     day = lambda d: 14040100 + d
     main = [(1, 7, day(1), 2, 2, D(100)), (1, 7, day(1), 2, 2, D(100)), (2, 7, day(2), 3, 2, D(40)), (3, 7, day(3), 2, 1, D(900)), (4, 7, day(3), 2, 2, D(11)), (5, 7, day(4), 4, 2, D(77))]
