@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.jalali import year_month
 from ..functions.numbers import WIDE_MONEY, signed_by_type
 from ..functions.text import native_amount
+from ..operators.relational import parts_for
 from .streams import run_batches
 
 KEYS = ["company_code", "year_month"]
@@ -47,6 +48,8 @@ def corrected_totals(changes: DataFrame, folder: str) -> DataFrame:
     def take(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
         stored = session.read.schema(f"{VERSIONS}, batch int").parquet(f"{folder}/versions").where(F.col("batch") < number)
+        # More lines make more parts, not larger ones. The batch has a session of its own, so the caller's setting stays.
+        session.conf.set("spark.sql.shuffle.partitions", parts_for(spark, batch.count() + stored.count()))
         newest = _highest(batch)
         known = _highest(stored.join(newest.select("line_id"), "line_id", "left_semi")).withColumnRenamed("latest", "earlier")
         accepted = newest.join(known, "line_id", "left").where("earlier IS NULL OR latest.version > earlier.version")

@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from sparkrecon.operators import relational
 from sparkrecon.streaming import corrections
 from sparkrecon.streaming.streams import read_table_stream
 
@@ -61,3 +62,20 @@ def test_no_changes(spark, tmp_path):
     feed = str(tmp_path / "feed")
     spark.createDataFrame([], SCHEMA).write.parquet(feed)
     assert corrections.corrected_totals(read_table_stream(spark, feed, spark.read.parquet(feed).schema), str(tmp_path / "state")).count() == 0
+
+
+def test_more_lines_make_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_A_PART", 20)
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    changes = [(i, 1, False, 1, 14040101, 2, 2, None, D(1), None) for i in range(600)]
+    spark.createDataFrame(changes, SCHEMA).coalesce(1).write.parquet(feed)
+    setting, coalesce = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting), spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # else so few lines are put together again
+    try:
+        totals = corrections.corrected_totals(read_table_stream(spark, feed, spark.read.parquet(feed).schema), state).collect()
+    finally:
+        spark.conf.set(coalesce, before[1])
+    assert [tuple(r) for r in totals] == [(1, 140401, D(600), 600)]
+    assert len(spark.read.parquet(f"{state}/versions/batch=0").inputFiles()) == 30
+    assert spark.conf.get(setting) == before[0]
